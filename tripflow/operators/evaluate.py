@@ -102,3 +102,73 @@ def ablation_verdict(ablation: DataFrame, margin: float = 0.25) -> DataFrame:
     gap = F.col("best_rmse") - F.lit(full_rmse)
     return best.select("feature_set", "best_rmse", gap.cast("double").alias("gap"),
                        F.coalesce(gap > margin, F.lit(False)).alias("keep"))
+
+
+METRICS_SCHEMA = "model string, MAE double, RMSE double, R2 double, MAPE double, sMAPE double, notes string"
+
+
+def read_metrics(spark, path: str) -> DataFrame:
+    """The stored metrics table at ``path``, or an empty one when nothing is stored yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # a path that does not exist yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], METRICS_SCHEMA)
+
+
+def upsert_metrics(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Replace stored rows of the models in ``new``, keep the others, order by RMSE then model."""
+    if "notes" not in new.columns:
+        new = new.withColumn("notes", F.lit(None).cast("string"))
+    if "notes" not in existing.columns:
+        existing = existing.withColumn("notes", F.lit(None).cast("string"))
+    cols = ["model", *METRICS, "notes"]
+    kept = existing.select(*cols).join(new.select("model"), "model", "left_anti")
+    return kept.unionByName(new.select(*cols)).orderBy(F.asc_nulls_last("RMSE"), F.asc("model"))
+
+
+def rank_models(metrics: DataFrame) -> DataFrame:
+    """rank by RMSE ascending, ties by model name; best is rank 1 only (one row per model)."""
+    w = Window.orderBy(F.asc_nulls_last("RMSE"), F.asc("model"))
+    ranked = metrics.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select("model", *METRICS, "rank", (F.col("rank") == 1).alias("best"))
+
+
+def permutation_increase(model, test: DataFrame, features: list[str], label: str, repeats: int = 5,
+                         seed: int = 42, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Mean test RMSE increase when each feature is permuted across the test rows, ``repeats`` times.
+
+    Every (feature, repeat) pair gets its own seeded permutation: rows are
+    spread over buckets of at most ``rows_per_bucket`` rows by a hash of
+    their key, and inside a bucket the i-th row in key order takes the
+    feature value of the i-th row in an order given by a seeded hash.  All
+    permuted copies are scored by one ``transform`` and reduced by one
+    aggregate, so no group ever exceeds a bucket and no row leaves Spark.
+    """
+    keys = ["datetime", "grid_id"]
+    n = test.count()
+    buckets = max(1, -(-n // rows_per_bucket))
+    base = test.select(*keys, *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double"))
+    base = base.withColumn("_bucket", F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(buckets)))
+    runs = F.array(*[F.struct(F.lit(i).alias("fi"), F.lit(r).alias("rep"))
+                     for i in range(len(features)) for r in range(repeats)])
+    copies = base.withColumn("_run", F.explode(runs)).select("*", "_run.fi", "_run.rep").drop("_run")
+    part = ["fi", "rep", "_bucket"]
+    in_order = F.row_number().over(Window.partitionBy(*part).orderBy(*keys))
+    shuffled = F.row_number().over(Window.partitionBy(*part).orderBy(
+        F.xxhash64(*keys, F.col("fi"), F.col("rep"), F.lit(seed)), *keys))
+    value = F.element_at(F.array(*[F.col(f) for f in features]), F.col("fi") + 1)
+    donors = copies.select(*part, shuffled.alias("_slot"), value.alias("_value"))
+    takers = copies.withColumn("_slot", in_order)
+    permuted = takers.join(donors, [*part, "_slot"])
+    for i, f in enumerate(features):
+        permuted = permuted.withColumn(f, F.when(F.col("fi") == i, F.col("_value")).otherwise(F.col(f)))
+    scored = model.transform(permuted.select("fi", "rep", *features, label))
+    rmse = (scored.groupBy("fi", "rep")
+                  .agg(F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2)).alias("rmse")))
+    base_rmse = model.transform(base.select(*features, label)).agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2))).first()[0]
+    names = test.sparkSession.createDataFrame([(i, f) for i, f in enumerate(features)], "fi int, feature string")
+    inc = rmse.groupBy("fi").agg(F.avg(F.col("rmse") - F.lit(base_rmse)).alias("importance"))
+    return inc.join(F.broadcast(names), "fi").select("feature", "importance")

@@ -162,11 +162,28 @@ _GRAM_SCHEMA = StructType([StructField("n", LongType()), StructField("xtx", Arra
                            StructField("xty", ArrayType(DoubleType())), StructField("yy", DoubleType())])
 
 
+def column_means(df: DataFrame, cols: list[str]) -> np.ndarray:
+    """Means of ``cols`` in one aggregate (0 for an empty input)."""
+    r = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    return np.array([0.0 if r[f"m{i}"] is None else float(r[f"m{i}"]) for i in range(len(cols))])
+
+
 def gram(df: DataFrame, features: list[str], label: str):
-    """Sum over rows of [1, x] [1, x]' and [1, x] y, per partition with NumPy, then summed."""
-    p = len(features) + 1
+    """Centred cross products of the features and the label.
+
+    A first aggregate finds the means; each partition then sums
+    ``(x - mean)(x - mean)'`` and ``(x - mean)(y - mean_y)`` with NumPy over
+    Arrow batches, and only one p x p partial per partition reaches the
+    driver.  Centring before summing keeps the small variances of features
+    with large means (latitudes, distances) exact to double precision.
+    Returns ``(n, mean_x, mean_y, sxx, sxy)``.
+    """
+    p = len(features)
+    means = column_means(df, [*features, label])
+    mx, my = means[:p], float(means[p])
 
     def partials(batches):
+        import pandas as pd
         xtx = np.zeros((p, p))
         xty = np.zeros(p)
         yy = 0.0
@@ -174,55 +191,46 @@ def gram(df: DataFrame, features: list[str], label: str):
         for b in batches:
             if len(b) == 0:
                 continue
-            x = np.column_stack([np.ones(len(b))] + [b[f].to_numpy(dtype=float) for f in features])
-            y = b[label].to_numpy(dtype=float)
+            x = np.column_stack([b[f].to_numpy(dtype=float) for f in features]) - mx
+            y = b[label].to_numpy(dtype=float) - my
             xtx += x.T @ x
             xty += x.T @ y
             yy += float(y @ y)
             n += len(b)
-        import pandas as pd
         yield pd.DataFrame({"n": [n], "xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()], "yy": [yy]})
 
     cols = [F.col(f).cast("double").alias(f) for f in features] + [F.col(label).cast("double").alias(label)]
     parts = df.select(*cols).mapInPandas(partials, _GRAM_SCHEMA).collect()
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
+    sxx = np.zeros((p, p))
+    sxy = np.zeros(p)
     n = 0
     for r in parts:
-        xtx += np.array(r["xtx"]).reshape(p, p)
-        xty += np.array(r["xty"])
+        sxx += np.array(r["xtx"]).reshape(p, p)
+        sxy += np.array(r["xty"])
         n += r["n"]
-    return n, xtx, xty
+    return n, mx, my, sxx, sxy
 
 
 def fit_least_squares(df: DataFrame, features: list[str], label: str) -> LinearModel:
     """Ordinary least squares with intercept; the minimum-norm solution when features are collinear."""
-    n, xtx, xty = gram(df, features, label)
+    n, mx, my, sxx, sxy = gram(df, features, label)
     if n == 0:
         return LinearModel(features, 0.0, [0.0] * len(features), "linear")
-    mean_x = xtx[0, 1:] / n
-    mean_y = xty[0] / n
-    cxx = xtx[1:, 1:] / n - np.outer(mean_x, mean_x)
-    cxy = xty[1:] / n - mean_x * mean_y
-    scale = np.sqrt(np.clip(np.diag(cxx), 0, None))
+    scale = np.sqrt(np.clip(np.diag(sxx), 0, None))
     scale[scale < 1e-12] = 1.0
-    beta_s = np.linalg.lstsq(cxx / np.outer(scale, scale), cxy / scale, rcond=1e-10)[0]
+    beta_s = np.linalg.lstsq(sxx / np.outer(scale, scale), sxy / scale, rcond=1e-12)[0]
     beta = beta_s / scale
-    b0 = mean_y - float(mean_x @ beta)
+    b0 = my - float(mx @ beta)
     return LinearModel(features, float(b0), [float(b) for b in beta], "linear")
 
 
 def fit_ridge(df: DataFrame, features: list[str], label: str, alpha: float = 1.0) -> LinearModel:
     """Minimise sum (y - b0 - b.x)^2 + alpha * |b|^2 with an unpenalised intercept."""
-    n, xtx, xty = gram(df, features, label)
+    n, mx, my, sxx, sxy = gram(df, features, label)
     if n == 0:
         return LinearModel(features, 0.0, [0.0] * len(features), "ridge")
-    mean_x = xtx[0, 1:] / n
-    mean_y = xty[0] / n
-    sxx = xtx[1:, 1:] - n * np.outer(mean_x, mean_x)
-    sxy = xty[1:] - n * mean_x * mean_y
     beta = np.linalg.solve(sxx + alpha * np.eye(len(features)), sxy)
-    b0 = mean_y - float(mean_x @ beta)
+    b0 = my - float(mx @ beta)
     return LinearModel(features, float(b0), [float(b) for b in beta], "ridge", {"alpha": alpha})
 
 
