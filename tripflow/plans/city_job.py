@@ -208,3 +208,105 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 48) -> Da
     r = lagged.agg(*[pearson("rental_count", f"l{k}").alias(f"a{k}") for k in range(1, max_lag + 1)]).first()
     rows = [(k, None if r[f"a{k}"] is None or math.isnan(r[f"a{k}"]) else float(r[f"a{k}"])) for k in range(1, max_lag + 1)]
     return spark.createDataFrame(rows, "lag int, autocorrelation double")
+
+
+# ---------------------------------------------------------------------- city forecasts
+
+CITY_LABEL = "target_next_hour"
+# Trees of the city job: forest of 220 trees, leaf >= 2, every feature per split; boosting 260 rounds at 0.06.
+CITY_FOREST = {"num_trees": 220, "min_leaf": 2, "subset": "all", "max_depth": 12, "seed": 42}
+CITY_BOOSTED = {"rounds": 260, "rate": 0.06, "max_depth": 5, "seed": 42}
+
+
+def city_features(df: DataFrame) -> list[str]:
+    """Every numeric column of the city table except the label."""
+    from tripflow.operators.forecast import numeric_features
+    return numeric_features(df, exclude=("datetime", CITY_LABEL))
+
+
+def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour rentals of the last 20% of hours from least squares, a forest and boosted trees.
+
+    Every prediction is floored at 0.  Rows are stamped with the hour whose
+    features they use, the test hour of the split.  Models, predictions and
+    metrics are written below the run folder.
+    """
+    from tripflow.operators import evaluate as E
+    from tripflow.operators import forecast as M
+    job = CityJob(spark, data_dir)
+    d = M.time_split(job.dataset, (0.8,)).persist()
+    feats = city_features(job.dataset)
+    train, test = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
+    linear = M.fit_least_squares(train, feats, CITY_LABEL)
+    linear.save(spark, job.ws.path("models/linear"))
+    forest = M.fit_forest(train, feats, CITY_LABEL, **CITY_FOREST)
+    forest.write().save(job.ws.path("models/random_forest"))
+    boosted = M.fit_boosted(train, feats, CITY_LABEL, **CITY_BOOSTED)
+    boosted.write().save(job.ws.path("models/boosted_trees"))
+
+    def rows(name: str, pred) -> DataFrame:
+        return test_rows.select(F.lit(name).alias("model"), "datetime",
+                                F.col(CITY_LABEL).cast("double").alias("y_true"),
+                                F.greatest(pred.cast("double"), F.lit(0.0)).alias("y_pred"))
+
+    test_rows = test
+    out = rows("linear", linear.predict(test))
+    for name, model in (("random_forest", forest), ("boosted_trees", boosted)):
+        test_rows = model.transform(test.select("datetime", CITY_LABEL, *feats))
+        out = out.unionByName(rows(name, F.col("prediction")))
+    out = job.ws.write(out, "city_predictions")
+    job.ws.write(E.regression_metrics(out, truth="y_true", guess="y_pred"), "city_metrics")
+    return out
+
+
+NETWORK_LAYERS = (96, 48, 1)
+
+
+def seeded_network(n_inputs: int, layers=NETWORK_LAYERS, seed: int = 42) -> list[tuple[list, list]]:
+    """He-initialised weights and zero biases of a dense ReLU network, reproducible from ``seed``."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    out, fan_in = [], n_inputs
+    for width in layers:
+        w = rng.normal(0.0, (2.0 / fan_in) ** 0.5, size=(fan_in, width))
+        out.append((w.tolist(), [0.0] * width))
+        fan_in = width
+    return out
+
+
+def score_network(spark: SparkSession, data_dir: str, weights: list[tuple[list, list]] | None = None) -> DataFrame:
+    """Batch inference of a dense ReLU network (96, 48, 1) over the standardised city features.
+
+    ``weights`` is one ``(matrix, bias)`` pair per layer, the matrix of shape
+    inputs x outputs; without it a seeded set is used.  Features are
+    z-scored with the statistics of the first 80% of hours.  The weights
+    travel to the executors once and each Arrow batch is scored with two
+    matrix products.
+    """
+    import numpy as np
+    from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
+    from tripflow.operators import forecast as M
+    job = CityJob(spark, data_dir)
+    d = M.time_split(job.dataset, (0.8,))
+    feats = city_features(job.dataset)
+    stats = M.train_stats(d, feats, F.col("split") == "train")
+    z = M.standardize_columns(d.select("datetime", CITY_LABEL, *feats), stats)
+    layers = weights or seeded_network(len(feats))
+    mats = [(np.asarray(w, dtype=float), np.asarray(b, dtype=float)) for w, b in layers]
+    shared = spark.sparkContext.broadcast(mats)
+    schema = StructType([StructField("datetime", TimestampNTZType()), StructField("y_true", DoubleType()),
+                         StructField("y_pred", DoubleType())])
+
+    def forward(batches):
+        import pandas as pd
+        params = shared.value
+        for b in batches:
+            h = b[feats].to_numpy(dtype=float)
+            for i, (w, bias) in enumerate(params):
+                h = h @ w + bias
+                if i < len(params) - 1:
+                    h = np.maximum(h, 0.0)
+            yield pd.DataFrame({"datetime": b["datetime"], "y_true": b[CITY_LABEL].astype(float),
+                                "y_pred": h[:, 0]})
+
+    return z.mapInPandas(forward, schema)

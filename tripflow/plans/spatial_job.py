@@ -87,3 +87,9 @@ def parse_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed points of interest from the map replies."""
     return feeds.parse_pois(Inputs(spark, data_dir).poi_feed)
+
+
+def select_months(spark: SparkSession, data_dir: str, months: list[str] | None = None, last_n: int = 12) -> DataFrame:
+    """Trip rows of the configured months, else of the latest twelve months present."""
+    from tripflow.sources.archives import select_months as pick
+    return pick(Inputs(spark, data_dir).trips, months, last_n)
