@@ -80,20 +80,24 @@ def assign_cells(df: DataFrame, grid_size: float = 0.01) -> DataFrame:
               .withColumn("end_hour", floor_hour("ended_at")))
 
 
-def clean_trips(raw: DataFrame, box: BoundingBox | None = SERVICE_BOX, ends: str = "both",
-                require_coordinates: bool = True, grid_size: float = 0.01,
-                min_minutes: float = 1.0, max_minutes: float = 1440.0) -> DataFrame:
-    """One valid, parsed, flagged trip per ride.
+REQUIRED_BASE = ("ride_id", "started_at", "ended_at")
 
-    ``ends`` chooses the box rule: ``"both"`` keeps rides with both ends in the
-    box; ``"each"`` keeps every ride and adds ``start_in_box`` and
-    ``end_in_box`` so that each end counts on its own; ``"none"`` ignores
-    positions (the city job reads no coordinates).
+
+def first_rows(raw: DataFrame, require_coordinates: bool = True) -> DataFrame:
+    """Complete raw rows reduced to the first row of each ride (still unparsed).
+
+    This is the part of cleaning that decides which copy of a ride counts;
+    incremental and streaming ingestion apply it per batch and remember the
+    rides it kept.
     """
-    required = ("ride_id", "started_at", "ended_at") + (COORDINATES if require_coordinates else ())
-    df = drop_incomplete(raw, required)
-    df = dedupe_rides(df)
-    df = parse_trip_times(df)
+    required = REQUIRED_BASE + (COORDINATES if require_coordinates else ())
+    return dedupe_rides(drop_incomplete(raw, required))
+
+
+def clean_rides(firsts: DataFrame, box: BoundingBox | None = SERVICE_BOX, ends: str = "both",
+                grid_size: float = 0.01, min_minutes: float = 1.0, max_minutes: float = 1440.0) -> DataFrame:
+    """Parse, duration, box, flags and cells of rides already reduced to one row each."""
+    df = parse_trip_times(firsts)
     df = filter_duration(df, min_minutes, max_minutes)
     if ends == "both" and box is not None:
         df = df.filter(in_box("start_lat", "start_lng", box) & in_box("end_lat", "end_lng", box))
@@ -105,6 +109,19 @@ def clean_trips(raw: DataFrame, box: BoundingBox | None = SERVICE_BOX, ends: str
     return assign_cells(df, grid_size)
 
 
+def clean_trips(raw: DataFrame, box: BoundingBox | None = SERVICE_BOX, ends: str = "both",
+                require_coordinates: bool = True, grid_size: float = 0.01,
+                min_minutes: float = 1.0, max_minutes: float = 1440.0) -> DataFrame:
+    """One valid, parsed, flagged trip per ride.
+
+    ``ends`` chooses the box rule: ``"both"`` keeps rides with both ends in the
+    box; ``"each"`` keeps every ride and adds ``start_in_box`` and
+    ``end_in_box`` so that each end counts on its own; ``"none"`` ignores
+    positions (the city job reads no coordinates).
+    """
+    return clean_rides(first_rows(raw, require_coordinates), box, ends, grid_size, min_minutes, max_minutes)
+
+
 CLEAN_COLUMNS = ["ride_id", "rideable_type", "started_at", "ended_at", "start_lat", "start_lng",
                  "end_lat", "end_lng", "member_casual", "source_file", "duration_min", "is_member",
                  "is_casual", "is_electric", "is_classic", "start_grid_id", "end_grid_id",

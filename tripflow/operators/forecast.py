@@ -269,3 +269,23 @@ def fit_boosted(train: DataFrame, features: list[str], label: str, rounds: int =
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=rate, maxDepth=max_depth,
                        seed=seed, lossType="squared", **kw)
     return Pipeline(stages=[assemble(features), gbt]).fit(train.select(*cols))
+
+
+def fitted(ws, name: str, fit):
+    """The model saved as ``name`` in the workspace, else ``fit()``, saved there first.
+
+    Linear models are stored as one JSON line, MLlib pipelines with their
+    own writer; a job restarted in the same run reuses a finished fit.
+    """
+    from pyspark.ml import PipelineModel
+    path = ws.path(name)
+    if ws.has(name):
+        if ws.has(f"{name}/metadata"):
+            return PipelineModel.load(path)
+        return LinearModel.load(ws.spark, path)
+    model = fit()
+    if isinstance(model, LinearModel):
+        model.save(ws.spark, path)
+    else:
+        model.write().overwrite().save(path)
+    return model

@@ -28,7 +28,7 @@ class CityJob:
     def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self.ws = workspace or Workspace(spark, "city")
+        self.ws = workspace or Workspace.for_inputs(spark, "city", (data_dir,))
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -237,12 +237,10 @@ def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     d = M.time_split(job.dataset, (0.8,)).persist()
     feats = city_features(job.dataset)
     train, test = d.filter(F.col("split") == "train"), d.filter(F.col("split") == "test")
-    linear = M.fit_least_squares(train, feats, CITY_LABEL)
-    linear.save(spark, job.ws.path("models/linear"))
-    forest = M.fit_forest(train, feats, CITY_LABEL, **CITY_FOREST)
-    forest.write().save(job.ws.path("models/random_forest"))
-    boosted = M.fit_boosted(train, feats, CITY_LABEL, **CITY_BOOSTED)
-    boosted.write().save(job.ws.path("models/boosted_trees"))
+    linear = M.fitted(job.ws, "models/linear", lambda: M.fit_least_squares(train, feats, CITY_LABEL))
+    forest = M.fitted(job.ws, "models/random_forest", lambda: M.fit_forest(train, feats, CITY_LABEL, **CITY_FOREST))
+    boosted = M.fitted(job.ws, "models/boosted_trees",
+                       lambda: M.fit_boosted(train, feats, CITY_LABEL, **CITY_BOOSTED))
 
     def rows(name: str, pred) -> DataFrame:
         return test_rows.select(F.lit(name).alias("model"), "datetime",

@@ -37,7 +37,7 @@ class GraphJob:
         self.top_n = top_n
         self.grid_size = grid_size
         self.box = box
-        self.ws = workspace or Workspace(spark, "graph")
+        self.ws = workspace or Workspace.for_inputs(spark, "graph", (data_dir, top_n, grid_size, box))
 
     # ------------------------------------------------------------ trips and flows
     @cached_property

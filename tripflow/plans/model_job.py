@@ -64,9 +64,7 @@ class ModelJob(GraphJob):
     # ------------------------------------------------------------ linear models
     @cached_property
     def linear_model(self) -> M.LinearModel:
-        model = M.fit_least_squares(self.train, self.features, LABEL)
-        model.save(self.spark, self.ws.path("models/linear"))
-        return model
+        return M.fitted(self.ws, "models/linear", lambda: M.fit_least_squares(self.train, self.features, LABEL))
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -76,9 +74,7 @@ class ModelJob(GraphJob):
     @cached_property
     def ridge_model(self) -> M.LinearModel:
         train = self.standardized.filter(F.col("split") == "train")
-        model = M.fit_ridge(train, self.features, LABEL, alpha=1.0)
-        model.save(self.spark, self.ws.path("models/ridge"))
-        return model
+        return M.fitted(self.ws, "models/ridge", lambda: M.fit_ridge(train, self.features, LABEL, alpha=1.0))
 
     def linear_predictions(self) -> DataFrame:
         rows = self.scored_rows
@@ -90,14 +86,10 @@ class ModelJob(GraphJob):
 
     # ------------------------------------------------------------ tree models
     def fit_forest(self, features: list[str], name: str):
-        model = M.fit_forest(self.train, features, LABEL, **FOREST)
-        model.write().overwrite().save(self.ws.path(f"models/{name}"))
-        return model
+        return M.fitted(self.ws, f"models/{name}", lambda: M.fit_forest(self.train, features, LABEL, **FOREST))
 
     def fit_boosted(self, features: list[str], name: str):
-        model = M.fit_boosted(self.train, features, LABEL, **BOOSTED)
-        model.write().overwrite().save(self.ws.path(f"models/{name}"))
-        return model
+        return M.fitted(self.ws, f"models/{name}", lambda: M.fit_boosted(self.train, features, LABEL, **BOOSTED))
 
     @cached_property
     def forest_model(self):
@@ -237,8 +229,7 @@ def run_ablation(job: ModelJob, workers: int = 4) -> DataFrame:
         kind, name, cols = task
         fit = M.fit_forest if kind == "random_forest" else M.fit_boosted
         params = FOREST if kind == "random_forest" else BOOSTED
-        model = fit(job.train, cols, LABEL, **params)
-        model.write().overwrite().save(job.ws.path(f"models/ablation/{kind}/{name}"))
+        model = M.fitted(job.ws, f"models/ablation/{kind}/{name}", lambda: fit(job.train, cols, LABEL, **params))
         pred = model.transform(job.test.select("datetime", "grid_id", *cols, LABEL))
         pred = M.prediction_rows(pred, kind, F.col("prediction"), with_errors=False)
         m = E.regression_metrics(pred).first()
@@ -323,9 +314,9 @@ class GraphForecast:
     def model(self):
         fit_rows = (self.table.filter(F.col("split") != "test")
                         .withColumn("is_validation", F.col("split") == "validation"))
-        model = M.fit_boosted(fit_rows, self.inputs, "target_z", validation="is_validation", **GRAPH_BOOSTING)
-        model.write().overwrite().save(self.job.ws.path("models/graph"))
-        return model
+        return M.fitted(self.job.ws, "models/graph",
+                        lambda: M.fit_boosted(fit_rows, self.inputs, "target_z", validation="is_validation",
+                                              **GRAPH_BOOSTING))
 
     @cached_property
     def losses(self) -> DataFrame:

@@ -14,12 +14,10 @@ from tripflow.operators import forecast as M
 from tripflow.operators import profile as P
 from tripflow.plans.city_job import CityJob
 from tripflow.plans.graph_job import GraphJob
-from tripflow.plans.workspace import Workspace
 
 
 def _jobs(spark: SparkSession, data_dir: str) -> tuple[CityJob, GraphJob]:
-    ws = Workspace(spark, "report")
-    return CityJob(spark, data_dir, workspace=ws), GraphJob(spark, data_dir, workspace=ws)
+    return CityJob(spark, data_dir), GraphJob(spark, data_dir)
 
 
 def heatmap_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ class SpatialJob:
         self.inputs = Inputs(spark, data_dir)
         self.grid_size = grid_size
         self.box = box
-        self.ws = workspace or Workspace(spark, "spatial")
+        self.ws = workspace or Workspace.for_inputs(spark, "spatial", (data_dir, grid_size, box))
 
     @cached_property
     def trips(self) -> DataFrame:

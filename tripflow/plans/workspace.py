@@ -4,6 +4,12 @@ Every run writes below a fresh folder of the shared scratch root, so a
 stage table is never overwritten or deleted; reading it back cuts the
 lineage, and a lost executor recomputes from the written table instead of
 from the raw scan.
+
+Within one Spark application, jobs over the same inputs and parameters share
+their run folder: a stage that is already written (its ``_SUCCESS`` marker
+exists) is read back instead of recomputed.  A job restarted after a failure
+therefore resumes from its last finished stage.  Setting
+``spark.tripflow.reuseStages`` to ``false`` gives every job a fresh folder.
 """
 
 from __future__ import annotations
@@ -15,12 +21,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.session import new_run_dir
 from tripflow.sources.tables import read_table
 
+REUSE_CONF = "spark.tripflow.reuseStages"
+_SHARED_ROOTS: dict[tuple, str] = {}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
 
 class Workspace:
-    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, root: str | None = None, reuse: bool = False):
         self.spark = spark
         self.job = job
         self._root = root
+        self.reuse = reuse
+
+    @classmethod
+    def for_inputs(cls, spark: SparkSession, job: str, key: tuple) -> "Workspace":
+        """The run folder shared by jobs of this application over the same inputs and parameters."""
+        if spark.conf.get(REUSE_CONF, "true").lower() != "true":
+            return cls(spark, job)
+        slot = (spark.sparkContext.applicationId, job, key)
+        if slot not in _SHARED_ROOTS:
+            _SHARED_ROOTS[slot] = new_run_dir(spark, job)
+        return cls(spark, job, _SHARED_ROOTS[slot], reuse=True)
 
     @cached_property
     def root(self) -> str:
@@ -29,12 +57,20 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def done(self, name: str) -> bool:
+        """True when table ``name`` of this run is completely written."""
+        return self.reuse and path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
+    def has(self, name: str) -> bool:
+        return self.reuse and path_exists(self.spark, self.path(name))
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return the table read back."""
-        w = df.write.mode("errorifexists").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(self.path(name))
+        if not self.done(name):
+            w = df.write.mode("overwrite" if self.reuse else "errorifexists").format(fmt)
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.save(self.path(name))
         return self.spark.read.format(fmt).load(self.path(name))
 
 

@@ -19,13 +19,18 @@ TRIP_COLUMNS = [f.name for f in TRIP_RAW_SCHEMA.fields if f.name != "source_file
 CHUNK_ROWS = 200_000
 
 
-def _open(path: str):
-    """Open a local or Hadoop-compatible path for reading bytes."""
-    if "://" in path and not path.startswith("file:"):
-        from pyarrow import fs
-        filesystem, inner = fs.FileSystem.from_uri(path)
-        return filesystem.open_input_file(inner)
-    return open(path.removeprefix("file:"), "rb")
+def _opener():
+    """A function opening a local or remote (HDFS, object store) path for reading bytes.
+
+    Built inside each task so that the executors need nothing but pyarrow.
+    """
+    def open_path(path: str):
+        if "://" in path and not path.startswith("file:"):
+            from pyarrow import fs
+            filesystem, inner = fs.FileSystem.from_uri(path)
+            return filesystem.open_input_file(inner)
+        return open(path.removeprefix("file:"), "rb")
+    return open_path
 
 
 def list_members(spark: SparkSession, archives: list[str]) -> DataFrame:
@@ -35,12 +40,14 @@ def list_members(spark: SparkSession, archives: list[str]) -> DataFrame:
     """
     schema = StructType([StructField("archive", StringType()), StructField("member", StringType())])
 
+    opener = _opener()
+
     def members(batches):
         import zipfile
         import pandas as pd
         for b in batches:
             for path in b["archive"]:
-                with _open(path) as fh, zipfile.ZipFile(fh) as z:
+                with opener(path) as fh, zipfile.ZipFile(fh) as z:
                     names = [n for n in z.namelist() if n.lower().endswith(".csv") and not n.endswith("/")]
                 if not names:
                     raise ValueError(f"archive {path} holds no CSV member")
@@ -61,16 +68,19 @@ def scan_trip_archives(spark: SparkSession, archives: list[str], columns: list[s
     schema = StructType(fields)
     pairs = list_members(spark, archives)
 
+    opener = _opener()
+    chunk_rows = CHUNK_ROWS
+
     def read(batches):
         import io
         import zipfile
         import pandas as pd
         for b in batches:
             for path, member in zip(b["archive"], b["member"]):
-                with _open(path) as fh, zipfile.ZipFile(fh) as z, z.open(member) as raw:
+                with opener(path) as fh, zipfile.ZipFile(fh) as z, z.open(member) as raw:
                     text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
                     for chunk in pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""],
-                                             chunksize=CHUNK_ROWS):
+                                             chunksize=chunk_rows):
                         chunk.columns = [c.strip() for c in chunk.columns]
                         out = pd.DataFrame({c: (chunk[c] if c in chunk.columns else None) for c in wanted},
                                            index=chunk.index)
@@ -88,7 +98,8 @@ def land_trips(df: DataFrame, path: str) -> DataFrame:
                         else F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_RAW_SCHEMA.fields])
     typed = typed.withColumn("month", F.substring("source_file", 1, 6))
     typed.write.mode("errorifexists").partitionBy("month").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    landed = StructType([*TRIP_RAW_SCHEMA.fields, StructField("month", StringType())])
+    return df.sparkSession.read.schema(landed).parquet(path)
 
 
 def select_months(trips: DataFrame, months: list[str] | None = None, last_n: int = 12) -> DataFrame:
