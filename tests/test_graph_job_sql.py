@@ -5,10 +5,10 @@ import pytest
 from tests.frames import assert_same_rows, duck, spark_rows
 from tripflow.plans import graph_job
 from tripflow.plans.graph_sql import QUERIES
-from tripflow.plans import spatial_job, city_job
+from tripflow.plans import city_job, report_job, spatial_job
 
-RUNNERS = {name: getattr(graph_job, name, None) or getattr(spatial_job, name, None) or getattr(city_job, name, None)
-           for name in QUERIES}
+MODULES = (graph_job, spatial_job, city_job, report_job)
+RUNNERS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in QUERIES}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

@@ -248,26 +248,36 @@ def fit_forest(train: DataFrame, features: list[str], label: str, num_trees: int
     from pyspark.ml.regression import RandomForestRegressor
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=num_trees,
                                minInstancesPerNode=min_leaf, featureSubsetStrategy=subset, maxDepth=max_depth,
-                               seed=seed, subsamplingRate=1.0, bootstrap=True)
+                               seed=seed, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=1024,
+                               cacheNodeIds=True)
     return Pipeline(stages=[assemble(features), rf]).fit(train.select(*features, F.col(label).cast("double")))
 
 
 def fit_boosted(train: DataFrame, features: list[str], label: str, rounds: int = 180, rate: float = 0.06,
-                max_depth: int = 5, seed: int = 42, validation: str | None = None, tol: float = 1e-4):
+                max_depth: int = 5, seed: int = 42, validation: str | None = None, tol: float = 1e-4,
+                min_leaf: int = 1, holdout: float | None = None):
     """Gradient-boosted regression trees on squared error.
 
-    MLlib's boosting has no L2 leaf penalty; ``validation`` names a boolean
-    column that switches on early stopping against those rows.
+    MLlib's boosting has no L2 leaf penalty.  ``validation`` names a boolean
+    column of rows that only measure the loss, which switches on early
+    stopping; ``holdout`` instead sets aside that share of the rows, chosen
+    by a seeded hash of their values (so the same rows on any
+    partitioning), for the same purpose.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import GBTRegressor
     kw = {}
     cols = [*features, F.col(label).cast("double")]
+    if validation is None and holdout:
+        buckets = 1000
+        pick = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in (*features, label)]), F.lit(buckets))
+        train = train.withColumn("_holdout", pick < F.lit(int(holdout * buckets)))
+        validation = "_holdout"
     if validation:
         kw = {"validationIndicatorCol": validation, "validationTol": tol}
         cols.append(validation)
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=rate, maxDepth=max_depth,
-                       seed=seed, lossType="squared", **kw)
+                       seed=seed, lossType="squared", minInstancesPerNode=min_leaf, **kw)
     return Pipeline(stages=[assemble(features), gbt]).fit(train.select(*cols))
 
 

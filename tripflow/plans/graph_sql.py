@@ -402,6 +402,113 @@ SELECT row_number() OVER (ORDER BY congestion_score DESC, predicted_net_flow DES
 FROM scored WHERE predicted_net_flow > 0
 ORDER BY position LIMIT 10"""
 
+SELECT_MONTHS_SQL = """
+WITH tagged AS (SELECT *, substr(source_file, 1, 6) AS month FROM trips),
+latest AS (SELECT DISTINCT month FROM tagged ORDER BY month DESC LIMIT 12)
+SELECT * FROM tagged WHERE month IN (SELECT month FROM latest)"""
+
+LATEST_SNAPSHOT_SQL = _with(*_PRED) + """
+SELECT p.model, p.datetime, p.grid_id, a.grid_center_lat, a.grid_center_lng, p.y_true_net_flow, p.y_pred_net_flow
+FROM pred p LEFT JOIN activity a USING (grid_id) WHERE p.datetime = (SELECT max(datetime) FROM pred)"""
+
+TOP_REGION_SERIES_SQL = _with(*_PRED) + """,
+busiest AS (SELECT grid_id FROM panel GROUP BY grid_id ORDER BY sum(pickup_count) DESC, grid_id LIMIT 5),
+last_hours AS (SELECT DISTINCT datetime FROM pred WHERE model = 'last_hour' ORDER BY datetime DESC LIMIT 120)
+SELECT grid_id, datetime, y_true_net_flow, y_pred_net_flow FROM pred
+WHERE model = 'last_hour' AND grid_id IN (SELECT grid_id FROM busiest) AND datetime IN (SELECT datetime FROM last_hours)"""
+
+RESIDUAL_TARGET_SQL = _with(*_PRED) + """,
+d AS (SELECT datetime, grid_id, split, (net_flow_next_hour - net_flow)::DOUBLE AS delta FROM split),
+s AS (SELECT grid_id, avg(delta) AS m, stddev_pop(delta) AS sd FROM d WHERE split = 'train' GROUP BY grid_id),
+z AS (SELECT d.datetime, d.grid_id, d.delta, coalesce(s.m, 0.0) AS cell_mean,
+             CASE WHEN s.sd IS NULL OR s.sd < 1e-6 THEN 1.0 ELSE s.sd END AS cell_std
+      FROM d LEFT JOIN s USING (grid_id))
+SELECT datetime, grid_id, delta, cell_mean, cell_std, (delta - cell_mean) / cell_std AS target_z FROM z"""
+
+CAP_ROWS_SQL = _with(*_PRED) + """,
+t AS (SELECT datetime, grid_id, (row_number() OVER (ORDER BY datetime, grid_id) - 1)::BIGINT AS position
+      FROM split WHERE split = 'train'),
+n AS (SELECT count(*) AS n FROM t),
+keep AS (SELECT (r.i * (n.n - 1)) // 4999 AS position FROM n, range(5000) r(i))
+SELECT datetime, grid_id, position FROM t
+WHERE (SELECT n FROM n) <= 5000 OR position IN (SELECT position FROM keep)"""
+
+ERROR_BREAKDOWN_SQL = _with(*_PRED) + """
+SELECT model, (isodow(datetime) - 1)::INT AS weekday, hour(datetime)::INT AS hour, count(*)::BIGINT AS n,
+       avg(abs_error) AS mae, sqrt(avg(error * error)) AS rmse
+FROM pred GROUP BY model, isodow(datetime), hour(datetime)
+UNION ALL
+SELECT model, NULL::INT, hour(datetime)::INT, count(*)::BIGINT, avg(abs_error), sqrt(avg(error * error))
+FROM pred GROUP BY model, hour(datetime)"""
+
+MODEL_GAIN_SQL = _with(*_PRED) + """,
+m AS (SELECT model, sqrt(avg(error * error)) AS rmse FROM pred GROUP BY model),
+mine AS (SELECT rmse FROM m WHERE model = 'last_hour')
+SELECT model AS other_model,
+       CASE WHEN rmse = 0 THEN NULL ELSE 100 * (rmse - (SELECT rmse FROM mine)) / rmse END AS gain_pct,
+       (SELECT rmse FROM mine) <= (SELECT min(rmse) FROM m) + 1e-9 AS best_or_tied
+FROM m WHERE model <> 'last_hour'"""
+
+PREDICTION_DENSITY_SQL = _with(*_PRED) + """,
+lh AS (SELECT * FROM pred WHERE model = 'last_hour'),
+q AS (SELECT least(quantile_cont(y_true_net_flow, 0.01), quantile_cont(y_pred_net_flow, 0.01)) AS lo,
+             greatest(quantile_cont(y_true_net_flow, 0.99), quantile_cont(y_pred_net_flow, 0.99)) AS hi FROM lh),
+inside AS (SELECT lh.y_true_net_flow AS t, lh.y_pred_net_flow AS p, q.lo, q.hi FROM lh, q
+           WHERE lh.y_true_net_flow BETWEEN q.lo AND q.hi AND lh.y_pred_net_flow BETWEEN q.lo AND q.hi)
+SELECT CASE WHEN hi = lo THEN 0 ELSE least(floor((t - lo) / (hi - lo) * 55), 54) END::INT AS true_bin,
+       CASE WHEN hi = lo THEN 0 ELSE least(floor((p - lo) / (hi - lo) * 55), 54) END::INT AS pred_bin,
+       count(*)::BIGINT AS count
+FROM inside GROUP BY 1, 2"""
+
+WINSORIZE_SQL = _with(*_PRED) + """,
+q AS (SELECT quantile_cont(net_flow, [0.01, 0.99]) AS q FROM panel),
+e AS (SELECT model, quantile_cont(abs_error, 0.98) AS q98 FROM pred GROUP BY model)
+SELECT 'net_flow' AS series, NULL::VARCHAR AS model, datetime, grid_id, net_flow::DOUBLE AS value,
+       least(greatest(net_flow, q.q[1]), q.q[2])::DOUBLE AS clipped
+FROM panel, q
+UNION ALL
+SELECT 'abs_error', p.model, p.datetime, p.grid_id, p.abs_error, least(p.abs_error, e.q98)
+FROM pred p JOIN e USING (model)"""
+
+DENSITY_CURVE_SQL = _with(*_PRED) + """,
+r AS (SELECT min(error) AS lo, max(error) AS hi FROM pred),
+st AS (SELECT model, 1.06 * stddev_samp(error) * pow(count(*)::DOUBLE, -0.2) AS h FROM pred GROUP BY model),
+g AS (SELECT range AS point, r.lo + range * ((r.hi - r.lo) / 199) AS x FROM range(200), r)
+SELECT p.model, g.point::INT AS point, g.x,
+       avg(exp(-pow((g.x - p.error) / st.h, 2) / 2) / (st.h * sqrt(2 * pi()))) AS density
+FROM pred p JOIN st USING (model), g GROUP BY p.model, g.point, g.x"""
+
+LATEST_CONGESTION_SQL = _with(*_PRED) + """,
+lt AS (SELECT * FROM pred WHERE model = 'last_hour'
+       AND datetime = (SELECT max(datetime) FROM pred WHERE model = 'last_hour')),
+emax AS (SELECT max(total_events) AS e FROM cells)
+SELECT l.datetime, l.grid_id, a.grid_center_lat, a.grid_center_lng, l.y_pred_net_flow AS predicted_net_flow,
+       greatest(l.y_pred_net_flow, 0) * (coalesce(a.total_events, 0) / greatest((SELECT e FROM emax), 1))
+         * (1 + coalesce(f.transit_congestion_index, 0) / 10) AS congestion
+FROM lt l LEFT JOIN cells a USING (grid_id) LEFT JOIN cell_features f USING (grid_id)"""
+
+LATEST_DISPATCH_SQL = _with(*_PRED) + """,
+thr AS (SELECT quantile_cont(abs(net_flow_next_hour), 0.75) AS t FROM split WHERE split = 'train'),
+past AS (
+  SELECT datetime, grid_id,
+         avg(pickup_count) OVER w + avg(dropoff_count) OVER w AS d
+  FROM panel WINDOW w AS (PARTITION BY grid_id ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+lt AS (SELECT * FROM pred WHERE model = 'last_hour'
+       AND datetime = (SELECT max(datetime) FROM pred WHERE model = 'last_hour')),
+c AS (
+  SELECT l.datetime, l.grid_id, l.y_pred_net_flow AS predicted_net_flow, p.d AS historical_avg_demand,
+         CASE WHEN l.y_pred_net_flow < -(SELECT t FROM thr) THEN 'shortage_risk'
+              WHEN l.y_pred_net_flow > (SELECT t FROM thr) THEN 'overflow_risk' ELSE 'normal' END AS risk_type
+  FROM lt l LEFT JOIN past p ON p.grid_id = l.grid_id AND p.datetime = l.datetime - INTERVAL 1 HOUR
+)
+SELECT datetime, grid_id, predicted_net_flow, historical_avg_demand, risk_type,
+       abs(predicted_net_flow) * coalesce(historical_avg_demand, 0) AS dispatch_priority,
+       row_number() OVER (PARTITION BY risk_type ORDER BY abs(predicted_net_flow) * coalesce(historical_avg_demand, 0)
+                          DESC, grid_id)::INT AS position
+FROM c WHERE risk_type <> 'normal'
+QUALIFY position <= 10"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -429,4 +536,16 @@ QUERIES = {
     "classify_risk": CLASSIFY_RISK_SQL,
     "risk_scores": RISK_SCORES_SQL,
     "congestion_top": CONGESTION_TOP_SQL,
+    "select_months": SELECT_MONTHS_SQL,
+    "latest_snapshot": LATEST_SNAPSHOT_SQL,
+    "top_region_series": TOP_REGION_SERIES_SQL,
+    "residual_target": RESIDUAL_TARGET_SQL,
+    "cap_rows": CAP_ROWS_SQL,
+    "error_breakdown": ERROR_BREAKDOWN_SQL,
+    "model_gain": MODEL_GAIN_SQL,
+    "prediction_density": PREDICTION_DENSITY_SQL,
+    "winsorize": WINSORIZE_SQL,
+    "density_curve": DENSITY_CURVE_SQL,
+    "latest_congestion": LATEST_CONGESTION_SQL,
+    "latest_dispatch": LATEST_DISPATCH_SQL,
 }
