@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference results computed elsewhere."""
+"""Comparison of Spark results with results computed independently, by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The graph job's deterministic queries against their reference SQL, on whole small tables."""
+"""The graph job's deterministic queries against independent SQL statements, on whole small tables."""
 
 import pytest
 
@@ -12,7 +12,7 @@ RUNNERS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_sql_statement(spark, small_dir, name):
     actual = spark_rows(RUNNERS[name](spark, small_dir))
     expected = duck(small_dir, QUERIES[name])
     assert_same_rows(actual, expected)
@@ -20,7 +20,7 @@ def test_matches_reference_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["clean_trips", "regional_panel", "transit_cell_features", "knn_edges",
                                   "persistence_forecast", "risk_scores"])
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+def test_odd_rows_match_sql_statement(spark, odd_dir, name):
     actual = spark_rows(RUNNERS[name](spark, odd_dir))
     expected = duck(odd_dir, QUERIES[name])
     assert_same_rows(actual, expected)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic queries of the graph job.
+"""Independent SQL (DuckDB dialect) for the deterministic queries of the graph job.
 
 Each constant is a complete query over the landed tables registered as
 views under their own names (``trips``, ``transit_stops``, ...).  They state
