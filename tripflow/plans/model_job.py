@@ -261,7 +261,7 @@ def ablation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKBACK = 24
 # Position of net_flow among the node features of the lookback tensor.
 NET_FLOW_SLOT = X.NODE_FEATURES.index("net_flow")
-GRAPH_BOOSTING = {"rounds": 120, "rate": 0.1, "max_depth": 5, "seed": 42}
+GRAPH_BOOSTING = {"rounds": 120, "rate": 0.1, "max_depth": 4, "min_leaf": 50, "seed": 42}
 
 
 class GraphForecast:
