@@ -509,6 +509,32 @@ SELECT datetime, grid_id, predicted_net_flow, historical_avg_demand, risk_type,
 FROM c WHERE risk_type <> 'normal'
 QUALIFY position <= 10"""
 
+def _dispatch_side(side: str, label: str, action: str, extreme: str) -> str:
+    return f"""
+{side}_primary AS (
+  SELECT *, 0 AS part, row_number() OVER (ORDER BY dispatch_priority DESC, datetime, grid_id) AS p
+  FROM scored WHERE risk_type = '{label}' QUALIFY p <= 10
+),
+{side}_fill AS (
+  SELECT *, 1 AS part, row_number() OVER (ORDER BY predicted_net_flow {extreme}, datetime, grid_id) AS p
+  FROM scored WHERE (SELECT count(*) FROM {side}_primary) < 10 QUALIFY p <= 10
+),
+{side}_rows AS (
+  SELECT * FROM (SELECT * FROM {side}_primary UNION ALL SELECT * FROM {side}_fill)
+  QUALIFY row_number() OVER (PARTITION BY datetime, grid_id ORDER BY part, p) = 1
+),
+{side} AS (
+  SELECT '{side}' AS side, row_number() OVER (ORDER BY part, p)::INT AS position, datetime, grid_id,
+         predicted_net_flow, '{label}' AS risk_type, dispatch_priority, congestion_score,
+         '{action}' AS suggested_action
+  FROM {side}_rows QUALIFY position <= 10
+)"""
+
+
+DISPATCH_TOP_SQL = _with(*_PRED, _RISK, _dispatch_side("shortage", "shortage_risk", "add_bikes", "ASC"),
+                         _dispatch_side("overflow", "overflow_risk", "remove_bikes", "DESC")) + """
+SELECT * FROM shortage UNION ALL SELECT * FROM overflow"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -536,6 +562,7 @@ QUERIES = {
     "classify_risk": CLASSIFY_RISK_SQL,
     "risk_scores": RISK_SCORES_SQL,
     "congestion_top": CONGESTION_TOP_SQL,
+    "dispatch_top": DISPATCH_TOP_SQL,
     "select_months": SELECT_MONTHS_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
     "top_region_series": TOP_REGION_SERIES_SQL,
