@@ -535,6 +535,38 @@ DISPATCH_TOP_SQL = _with(*_PRED, _RISK, _dispatch_side("shortage", "shortage_ris
                          _dispatch_side("overflow", "overflow_risk", "remove_bikes", "DESC")) + """
 SELECT * FROM shortage UNION ALL SELECT * FROM overflow"""
 
+REGIONAL_MODEL_DATASET_SQL = _with(*_PRED) + """
+SELECT datetime, grid_id, pickup_count, dropoff_count, net_flow, pickup_member_count, pickup_casual_count,
+       pickup_electric_count, pickup_classic_count, grid_center_lat, grid_center_lng, nearest_subway_distance,
+       subway_count_500m, subway_count_1000m, transit_congestion_index, hour::INT AS hour, weekday::INT AS weekday,
+       month::INT AS month, (weekday >= 5)::INT AS is_weekend, (hour IN (7, 8, 9, 17, 18, 19))::INT AS is_rush_hour,
+       sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+       sin(2 * pi() * weekday / 7) AS weekday_sin, cos(2 * pi() * weekday / 7) AS weekday_cos,
+       pickup_lag_1::DOUBLE AS pickup_lag_1, pickup_lag_2::DOUBLE AS pickup_lag_2,
+       pickup_lag_3::DOUBLE AS pickup_lag_3, pickup_lag_24::DOUBLE AS pickup_lag_24,
+       pickup_lag_168::DOUBLE AS pickup_lag_168, dropoff_lag_1::DOUBLE AS dropoff_lag_1,
+       dropoff_lag_24::DOUBLE AS dropoff_lag_24, dropoff_lag_168::DOUBLE AS dropoff_lag_168,
+       net_flow_lag_1::DOUBLE AS net_flow_lag_1, net_flow_lag_24::DOUBLE AS net_flow_lag_24,
+       net_flow_lag_168::DOUBLE AS net_flow_lag_168, pickup_rolling_mean_3, pickup_rolling_mean_24,
+       pickup_rolling_mean_168, dropoff_rolling_mean_24, net_flow_rolling_mean_24, net_flow_rolling_std_24,
+       pickup_count_next_hour::DOUBLE AS pickup_count_next_hour,
+       dropoff_count_next_hour::DOUBLE AS dropoff_count_next_hour, net_flow_next_hour::DOUBLE AS net_flow_next_hour
+FROM dataset"""
+
+RISK_HIGHLIGHTS_SQL = _with(*_PRED, _RISK, _dispatch_side("shortage", "shortage_risk", "add_bikes", "ASC")) + """,
+congestion AS (
+  SELECT row_number() OVER (ORDER BY congestion_score DESC, predicted_net_flow DESC, datetime, grid_id) AS position,
+         datetime, grid_id, predicted_net_flow, congestion_score
+  FROM scored WHERE predicted_net_flow > 0 QUALIFY position <= 10
+)
+SELECT 'shortage' AS kind, row_number() OVER (ORDER BY predicted_net_flow, datetime, grid_id)::INT AS rank,
+       datetime, grid_id, predicted_net_flow, dispatch_priority AS score
+FROM shortage QUALIFY rank <= 8
+UNION ALL
+SELECT 'congestion', row_number() OVER (ORDER BY position, datetime, grid_id)::INT AS rank, datetime, grid_id,
+       predicted_net_flow, congestion_score
+FROM congestion QUALIFY rank <= 8"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -563,6 +595,8 @@ QUERIES = {
     "risk_scores": RISK_SCORES_SQL,
     "congestion_top": CONGESTION_TOP_SQL,
     "dispatch_top": DISPATCH_TOP_SQL,
+    "regional_model_dataset": REGIONAL_MODEL_DATASET_SQL,
+    "risk_highlights": RISK_HIGHLIGHTS_SQL,
     "select_months": SELECT_MONTHS_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
     "top_region_series": TOP_REGION_SERIES_SQL,
