@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -20,7 +22,9 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
+        if s.dtype == object and s.notna().any() and isinstance(s.dropna().iloc[0], dt.date):
+            out[c] = pd.to_datetime(s)
+        elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
         elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, (list, np.ndarray)):
             out[c] = s.map(lambda v: tuple(np.round(np.asarray(v, dtype=float), 6)) if v is not None else None)
