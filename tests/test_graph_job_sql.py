@@ -5,10 +5,11 @@ import pytest
 from tests.frames import assert_same_rows, duck, spark_rows
 from tripflow.plans import graph_job
 from tripflow.plans.city_sql import QUERIES as CITY_QUERIES
+from tripflow.plans.feeds_sql import QUERIES as FEED_QUERIES
 from tripflow.plans.graph_sql import QUERIES as GRAPH_QUERIES
 from tripflow.plans import city_job, report_job, spatial_job
 
-QUERIES = {**GRAPH_QUERIES, **CITY_QUERIES}
+QUERIES = {**GRAPH_QUERIES, **CITY_QUERIES, **FEED_QUERIES}
 MODULES = (graph_job, spatial_job, city_job, report_job)
 RUNNERS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in QUERIES}
 
@@ -22,7 +23,8 @@ def test_matches_sql_statement(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["clean_trips", "regional_panel", "transit_cell_features", "knn_edges",
                                   "persistence_forecast", "risk_scores", "dispatch_top", "hourly_weather",
-                                  "city_hourly_dataset", "demand_profile"])
+                                  "city_hourly_dataset", "demand_profile", "parse_station_feed",
+                                  "parse_pois", "cell_summary"])
 def test_odd_rows_match_sql_statement(spark, odd_dir, name):
     actual = spark_rows(RUNNERS[name](spark, odd_dir))
     expected = duck(odd_dir, QUERIES[name])
