@@ -8,9 +8,10 @@ from tripflow.plans.city_sql import QUERIES as CITY_QUERIES
 from tripflow.plans.feeds_sql import QUERIES as FEED_QUERIES
 from tripflow.plans.graph_sql import QUERIES as GRAPH_QUERIES
 from tripflow.plans import city_job, report_job, spatial_job
+from tripflow.streaming import ingest
 
 QUERIES = {**GRAPH_QUERIES, **CITY_QUERIES, **FEED_QUERIES}
-MODULES = (graph_job, spatial_job, city_job, report_job)
+MODULES = (graph_job, spatial_job, city_job, report_job, ingest)
 RUNNERS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in QUERIES}
 
 

@@ -567,6 +567,53 @@ SELECT 'congestion', row_number() OVER (ORDER BY position, datetime, grid_id)::I
        predicted_net_flow, congestion_score
 FROM congestion QUALIFY rank <= 8"""
 
+INCREMENTAL_TRIP_INGEST_SQL = _with(_clean_ctes()) + """
+SELECT ride_id, started_at, ended_at, duration_min, start_grid_id, end_grid_id, start_hour, end_hour, is_member,
+       is_casual, is_electric, is_classic, source_file
+FROM clean"""
+
+STREAMING_CELL_FLOWS_SQL = (_with(_clean_ctes(), _flows_ctes())
+                            + "\nSELECT datetime, grid_id, pickup_count, dropoff_count FROM flows")
+
+ADJACENCY_MATRIX_SQL = _with(*_GRAPH, _HYBRID) + """,
+pos AS (SELECT grid_id, (row_number() OVER (ORDER BY grid_id) - 1)::INT AS position FROM cells),
+sym AS (
+  SELECT p.grid_id AS i, q.grid_id AS j,
+         CASE WHEN p.grid_id = q.grid_id THEN coalesce(a.trip_count, 0)
+              ELSE coalesce(a.trip_count, 0) + coalesce(b.trip_count, 0) END AS trips
+  FROM pos p CROSS JOIN pos q
+  LEFT JOIN od a ON a.source_grid_id = p.grid_id AND a.target_grid_id = q.grid_id
+  LEFT JOIN od b ON b.source_grid_id = q.grid_id AND b.target_grid_id = p.grid_id
+)
+SELECT p.position, p.grid_id,
+       list(coalesce(n.norm_weight, 0.0) ORDER BY q.position) AS adjacency,
+       list(s.trips::DOUBLE ORDER BY q.position) AS od_matrix
+FROM pos p CROSS JOIN pos q
+LEFT JOIN norm n ON n.source_grid_id = p.grid_id AND n.target_grid_id = q.grid_id
+JOIN sym s ON s.i = p.grid_id AND s.j = q.grid_id
+GROUP BY p.position, p.grid_id"""
+
+_DATASET_NUMERIC = ("pickup_count", "dropoff_count", "net_flow", "pickup_member_count", "pickup_casual_count",
+                    "pickup_electric_count", "pickup_classic_count", "grid_center_lat", "grid_center_lng",
+                    "nearest_subway_distance", "subway_count_500m", "subway_count_1000m", "transit_congestion_index",
+                    "hour", "weekday", "month", "is_weekend", "is_rush_hour", "hour_sin", "hour_cos", "weekday_sin",
+                    "weekday_cos", "pickup_lag_1", "pickup_lag_2", "pickup_lag_3", "pickup_lag_24", "pickup_lag_168",
+                    "dropoff_lag_1", "dropoff_lag_24", "dropoff_lag_168", "net_flow_lag_1", "net_flow_lag_24",
+                    "net_flow_lag_168", "pickup_rolling_mean_3", "pickup_rolling_mean_24", "pickup_rolling_mean_168",
+                    "dropoff_rolling_mean_24", "net_flow_rolling_mean_24", "net_flow_rolling_std_24",
+                    "pickup_count_next_hour", "dropoff_count_next_hour", "net_flow_next_hour")
+
+DESCRIBE_FEATURES_SQL = "WITH model_table AS (" + REGIONAL_MODEL_DATASET_SQL + """),
+longs AS (
+  SELECT unnest(map_keys(m)) AS "column", unnest(map_values(m)) AS v
+  FROM (SELECT MAP([""" + ", ".join(f"'{c}'" for c in _DATASET_NUMERIC) + """],
+                   [""" + ", ".join(f"{c}::DOUBLE" for c in _DATASET_NUMERIC) + """]) AS m FROM model_table)
+)
+SELECT "column", count(v)::BIGINT AS count, round(avg(v), 2) AS mean, round(stddev_samp(v), 2) AS std,
+       round(min(v), 2) AS min, round(quantile_cont(v, 0.25), 2) AS p25, round(quantile_cont(v, 0.5), 2) AS p50,
+       round(quantile_cont(v, 0.75), 2) AS p75, round(max(v), 2) AS max
+FROM longs GROUP BY 1"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -596,6 +643,9 @@ QUERIES = {
     "congestion_top": CONGESTION_TOP_SQL,
     "dispatch_top": DISPATCH_TOP_SQL,
     "regional_model_dataset": REGIONAL_MODEL_DATASET_SQL,
+    "incremental_trip_ingest": INCREMENTAL_TRIP_INGEST_SQL,
+    "adjacency_matrix": ADJACENCY_MATRIX_SQL,
+    "describe_features": DESCRIBE_FEATURES_SQL,
     "risk_highlights": RISK_HIGHLIGHTS_SQL,
     "select_months": SELECT_MONTHS_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
