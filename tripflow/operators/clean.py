@@ -126,3 +126,35 @@ CLEAN_COLUMNS = ["ride_id", "rideable_type", "started_at", "ended_at", "start_la
                  "end_lat", "end_lng", "member_casual", "source_file", "duration_min", "is_member",
                  "is_casual", "is_electric", "is_classic", "start_grid_id", "end_grid_id",
                  "start_hour", "end_hour"]
+
+
+def cleaning_report(raw: DataFrame, box: BoundingBox | None = SERVICE_BOX, min_minutes: float = 1.0,
+                    max_minutes: float = 1440.0) -> DataFrame:
+    """Rows removed by each cleaning rule, in rule order, and the rows left after it.
+
+    Two aggregates: one over the raw rows (incomplete rows), one over the
+    first rows of each ride (repeated copies, unreadable times, durations
+    out of range, positions outside the box), so the report costs one scan
+    and the deduplication shuffle.
+    """
+    required = REQUIRED_BASE + COORDINATES
+    complete = F.lit(True)
+    for c in required:
+        ok = F.col(c).isNotNull()
+        if raw.schema[c].dataType.typeName() in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        complete = complete & ok
+    r = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(complete).alias("complete")).first()
+    firsts = dedupe_rides(raw.filter(complete))
+    start, end = parse_ntz("started_at"), parse_ntz("ended_at")
+    timed = start.isNotNull() & end.isNotNull()
+    minutes = duration_minutes(start, end)
+    lasting = timed & minutes.between(min_minutes, max_minutes)
+    inside = in_box("start_lat", "start_lng", box) & in_box("end_lat", "end_lng", box) if box else F.lit(True)
+    f = firsts.agg(F.count(F.lit(1)).alias("rides"), F.count_if(timed).alias("timed"),
+                   F.count_if(lasting).alias("lasting"), F.count_if(lasting & inside).alias("inside")).first()
+    left = [r["n"], r["complete"], f["rides"], f["timed"], f["lasting"], f["inside"]]
+    rules = ["incomplete_row", "repeated_ride", "unreadable_time", "duration_out_of_range", "outside_box"]
+    rows = [(i + 1, rule, int(left[i] - left[i + 1]), int(left[i + 1])) for i, rule in enumerate(rules)]
+    return raw.sparkSession.createDataFrame(
+        rows, "step int, rule string, rows_removed bigint, rows_remaining bigint")

@@ -142,6 +142,15 @@ SELECT 'poi', poi_type, lat, lng FROM pois, ext
 WHERE lat BETWEEN greatest(a - 0.02, 40.45) AND least(b + 0.02, 41.05)
   AND lng BETWEEN greatest(c - 0.02, -74.35) AND least(d + 0.02, -73.55)"""
 
+DOCK_TURNOVER_SQL = _with(*_BASE, _PANEL, _DOCKS, _SUPPLY) + """,
+days AS (SELECT greatest(count(DISTINCT datetime::DATE), 1)::DOUBLE AS n FROM panel),
+per_cell AS (SELECT grid_id, sum(pickup_count) AS p, sum(dropoff_count) AS q FROM panel GROUP BY grid_id)
+SELECT c.grid_id, s.station_count, s.total_capacity, coalesce(t.p, 0) / d.n AS mean_daily_pickups,
+       coalesce(t.q, 0) / d.n AS mean_daily_dropoffs,
+       CASE WHEN s.total_capacity > 0 THEN (coalesce(t.p, 0) / d.n + coalesce(t.q, 0) / d.n) / s.total_capacity END
+         AS daily_turnover
+FROM cells c LEFT JOIN per_cell t USING (grid_id) LEFT JOIN supply s USING (grid_id), days d"""
+
 QUERIES = {
     "parse_station_feed": PARSE_STATION_FEED_SQL,
     "parse_pois": PARSE_POIS_SQL,
@@ -149,4 +158,5 @@ QUERIES = {
     "poi_counts": POI_COUNTS_SQL,
     "cell_summary": CELL_SUMMARY_SQL,
     "points_in_extent": POINTS_IN_EXTENT_SQL,
+    "dock_turnover": DOCK_TURNOVER_SQL,
 }

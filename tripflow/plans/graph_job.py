@@ -462,3 +462,31 @@ def cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("mean_abs_net_flow", F.lit(0.0)).alias("mean_abs_net_flow"),
                     F.coalesce("station_count", F.lit(0)).cast("long").alias("station_count"),
                     poi_total.cast("long").alias("poi_total"))
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw trip rows each cleaning rule removes, in rule order, over the whole trips table."""
+    job = GraphJob(spark, data_dir)
+    return C.cleaning_report(job.inputs.trips, job.box)
+
+
+def dock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chosen cell: mean daily pickups and dropoffs, dock capacity, and trips per dock of capacity a day.
+
+    Days are the panel's calendar days (every day of its hour span counts,
+    also days without rides); turnover is null where the cell has no
+    capacity.  A cell with high turnover runs its docks hard: the place to
+    add docks or rebalance more often.
+    """
+    job = GraphJob(spark, data_dir)
+    days = job.panel.select(F.to_date("datetime").alias("d")).distinct().count()
+    per_cell = job.panel.groupBy("grid_id").agg(F.sum("pickup_count").alias("p"), F.sum("dropoff_count").alias("q"))
+    supply = job.dock_supply.select("grid_id", "station_count", "total_capacity")
+    out = job.cells.select("grid_id").join(per_cell, "grid_id", "left").join(supply, "grid_id", "left")
+    daily_p = F.coalesce("p", F.lit(0)) / F.lit(float(max(days, 1)))
+    daily_q = F.coalesce("q", F.lit(0)) / F.lit(float(max(days, 1)))
+    cap = F.coalesce("total_capacity", F.lit(0))
+    return out.select("grid_id", F.coalesce("station_count", F.lit(0)).cast("long").alias("station_count"),
+                      cap.cast("long").alias("total_capacity"), daily_p.alias("mean_daily_pickups"),
+                      daily_q.alias("mean_daily_dropoffs"),
+                      F.when(cap > 0, (daily_p + daily_q) / cap).alias("daily_turnover"))

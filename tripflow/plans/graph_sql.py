@@ -614,6 +614,20 @@ SELECT "column", count(v)::BIGINT AS count, round(avg(v), 2) AS mean, round(stdd
        round(quantile_cont(v, 0.75), 2) AS p75, round(max(v), 2) AS max
 FROM longs GROUP BY 1"""
 
+CLEANING_REPORT_SQL = _with(_clean_ctes()) + """,
+counts AS (
+  SELECT (SELECT count(*) FROM trips) AS n0, (SELECT count(*) FROM raw_ok) AS n1, (SELECT count(*) FROM firsts) AS n2,
+         (SELECT count(*) FROM timed) AS n3, (SELECT count(*) FROM timed WHERE duration_min BETWEEN 1 AND 1440) AS n4,
+         (SELECT count(*) FROM clean) AS n5
+)
+SELECT * FROM (VALUES (1, 'incomplete_row'), (2, 'repeated_ride'), (3, 'unreadable_time'),
+                      (4, 'duration_out_of_range'), (5, 'outside_box')) r(step, rule),
+LATERAL (SELECT CASE r.step WHEN 1 THEN n0 - n1 WHEN 2 THEN n1 - n2 WHEN 3 THEN n2 - n3 WHEN 4 THEN n3 - n4
+                            ELSE n4 - n5 END::BIGINT AS rows_removed,
+                CASE r.step WHEN 1 THEN n1 WHEN 2 THEN n2 WHEN 3 THEN n3 WHEN 4 THEN n4 ELSE n5 END::BIGINT
+                  AS rows_remaining
+         FROM counts)"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -644,6 +658,7 @@ QUERIES = {
     "dispatch_top": DISPATCH_TOP_SQL,
     "regional_model_dataset": REGIONAL_MODEL_DATASET_SQL,
     "incremental_trip_ingest": INCREMENTAL_TRIP_INGEST_SQL,
+    "cleaning_report": CLEANING_REPORT_SQL,
     "adjacency_matrix": ADJACENCY_MATRIX_SQL,
     "describe_features": DESCRIBE_FEATURES_SQL,
     "risk_highlights": RISK_HIGHLIGHTS_SQL,
