@@ -177,3 +177,15 @@ def test_hybrid_adjacency_is_symmetric_with_unit_diagonal(spark):
     norm = {(r.source_grid_id, r.target_grid_id): r.norm_weight for r in
             G.normalize_adjacency(G.hybrid_adjacency(knn, G.od_edges(od), cells)).collect()}
     assert set(norm) == set(adj)
+
+
+def test_lookback_windows_are_stamped_at_the_target_hour(spark):
+    from tripflow.operators.windows import lookback_sequences
+    base = ts("2025-04-01 00:00:00")
+    rows = [(base + dt.timedelta(hours=i), "c", float(i), float(10 * i)) for i in range(6)]
+    df = spark.createDataFrame(rows, "datetime timestamp_ntz, grid_id string, a double, net_flow double")
+    got = lookback_sequences(df, ["a", "net_flow"], n=3).orderBy("datetime").collect()
+    assert [r.datetime for r in got] == [base + dt.timedelta(hours=h) for h in (3, 4, 5)]
+    first = got[0]
+    assert first.features == [[0.0, 0.0], [1.0, 10.0], [2.0, 20.0]]
+    assert (first.label, first.baseline) == (30.0, 20.0)
