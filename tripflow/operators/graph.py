@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import haversine_m
-from tripflow.operators.flows import cells_side
 from tripflow.operators.spatial import k_nearest
 
 

@@ -41,6 +41,22 @@ def histogram(df: DataFrame, col: str, bins: int, series: str) -> DataFrame:
                       F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def equal_width_bins(df: DataFrame, col: str, n: int, name: str | None = None) -> DataFrame:
+    """Add bin 0..n-1 of ``col`` over n right-closed equal-width bins of [min, max]; the minimum is in bin 0.
+
+    A value x lands in the b with lo + b w < x <= lo + (b + 1) w (w = (max - min) / n), counted as the
+    number of inner edges below x; a constant column puts every row in bin 0.
+    """
+    name = name or f"{col}_bin"
+    r = df.agg(F.min(_num(col)), F.max(_num(col))).first()
+    lo, hi = (r[0], r[1]) if r else (None, None)
+    if lo is None or hi == lo:
+        return df.withColumn(name, F.lit(0))
+    w = (hi - lo) / n
+    edges = sum((F.when(_num(col) > F.lit(lo + b * w), 1).otherwise(0) for b in range(1, n)), F.lit(0))
+    return df.withColumn(name, F.when(F.col(col).isNotNull(), edges.cast("int")))
+
+
 def box_stats(df: DataFrame, col: str, by: str, grouping: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per group (exact interpolated quantiles)."""
     d = df.select(F.col(by).cast("string").alias("group"), _num(col).alias("x")).filter(F.col("x").isNotNull())

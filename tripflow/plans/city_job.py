@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.calendar import RUSH_HOURS
 from tripflow.operators import clean as C
 from tripflow.operators import features as X
 from tripflow.operators import flows as FL
@@ -94,17 +93,10 @@ def weather_classes_of(df: DataFrame) -> DataFrame:
     rush = F.col("is_rush_hour") == 1
     rain = F.col("is_rain") == 1
     scene = (F.when(rush & rain, "rush_rain").when(rush, "rush_dry").when(rain, "offpeak_rain").otherwise("offpeak_dry"))
-    lims = df.agg(*[F.min(c).alias(f"lo_{c}") for c in WEATHER_BINS],
-                  *[F.max(c).alias(f"hi_{c}") for c in WEATHER_BINS]).first()
-    bins = []
+    from tripflow.operators.profile import equal_width_bins
     for col, (name, n) in WEATHER_BINS.items():
-        lo, hi = lims[f"lo_{col}"], lims[f"hi_{col}"]
-        if lo is None or hi == lo:
-            bins.append(F.lit(0).alias(name))
-            continue
-        w = (hi - lo) / n
-        over_edges = sum((F.when(F.col(col) > F.lit(lo + b * w), 1).otherwise(0) for b in range(1, n)), F.lit(0))
-        bins.append(over_edges.cast("int").alias(name))
+        df = equal_width_bins(df, col, n, name)
+    bins = [F.col(name) for name, _ in WEATHER_BINS.values()]
     return df.select("datetime", "is_rain", "is_heavy_rain", level.cast("int").alias("precipitation_level"),
                      scene.alias("scene"), *bins)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import SERVICE_BOX, BoundingBox
@@ -398,31 +398,17 @@ def top_region_series(spark: SparkSession, data_dir: str, cells: int = 5, hours:
 
 
 def cap_rows(spark: SparkSession, data_dir: str, m: int = 5000) -> DataFrame:
-    """Thin the training rows to at most m evenly spaced positions in (datetime, grid_id) order.
-
-    A row's global position is the number of rows in earlier hours (a
-    running sum over the per-hour counts, one row per hour) plus its rank
-    inside its hour, so no single task orders the whole table.
-    """
+    """Thin the training rows to at most m evenly spaced positions in (datetime, grid_id) order."""
+    from tripflow.operators.sampling import cap_rows as cap
     train = GraphJob(spark, data_dir).rows("train").select("datetime", "grid_id")
-    per_hour = train.groupBy("datetime").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = per_hour.select("datetime", (F.sum("_c").over(Window.orderBy("datetime")) - F.col("_c")).alias("_off"))
-    ranked = train.withColumn("_r", F.row_number().over(Window.partitionBy("datetime").orderBy("grid_id")) - 1)
-    pos = ranked.join(offsets, "datetime").select("datetime", "grid_id", (F.col("_off") + F.col("_r")).alias("position"))
-    n = train.count()
-    if n <= m:
-        return pos
-    # The least i with floor(i * (n - 1) / (m - 1)) >= position, in exact integer arithmetic;
-    # the position is kept when that i lands on it.
-    first_i = f"((position * {m - 1} + {n - 2}) DIV {n - 1})"
-    return pos.filter(F.expr(f"({first_i} * {n - 1}) DIV {m - 1} = position"))
+    return cap(train, m).select("datetime", "grid_id", "position")
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 7) -> DataFrame:
     """A reproducible sample of min(n, rows) panel rows: the n smallest keyed hashes under ``seed``."""
-    p = GraphJob(spark, data_dir).panel
-    h = F.xxhash64(F.lit(seed), F.col("datetime").cast("string"), F.col("grid_id"))
-    return p.orderBy(h, "datetime", "grid_id").limit(n).select("datetime", "grid_id", "net_flow")
+    from tripflow.operators.sampling import sample_rows as sample
+    p = GraphJob(spark, data_dir).panel.select("datetime", "grid_id", "net_flow")
+    return sample(p, n, seed, ["datetime", "grid_id"])
 
 
 def points_in_extent(spark: SparkSession, data_dir: str, pad: float = 0.035, poi_pad: float = 0.02) -> DataFrame:

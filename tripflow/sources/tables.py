@@ -84,3 +84,17 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: list[s
     """Headered CSV table read with a declared schema and projected to ``columns``."""
     df = spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(schema).csv(path)
     return df.select(*columns) if columns else df
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the stage table at ``path`` (Parquet or CSV with a header) and return it read back."""
+    w = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        w = w.option("header", "true")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(path)
+    reader = df.sparkSession.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").schema(df.schema)
+    return reader.load(path)
