@@ -3,7 +3,9 @@ kernel densities, clipping, feature summaries and cross-cell correlation.
 
 Each statistic is a grouped aggregate: per-group scalars (ranges, quantiles)
 come from one small aggregate and are joined back, so no value list of a
-group is ever brought to the driver.
+group is ever brought to the driver.  The per-group tables carry no
+broadcast hint: their size depends on the grouping, so the adaptive planner
+broadcasts them only when their measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -64,10 +66,10 @@ def box_stats(df: DataFrame, col: str, by: str, grouping: str) -> DataFrame:
     q = q.select("group", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    j = d.join(F.broadcast(q), "group")
+    j = d.join(q, "group")
     w = j.groupBy("group").agg(F.min(F.when(F.col("x") >= F.col("_lo"), F.col("x"))).alias("whisker_low"),
                                F.max(F.when(F.col("x") <= F.col("_hi"), F.col("x"))).alias("whisker_high"))
-    out = j.join(F.broadcast(w), "group").groupBy("group", "q1", "median", "q3", "whisker_low", "whisker_high").agg(
+    out = j.join(w, "group").groupBy("group", "q1", "median", "q3", "whisker_low", "whisker_high").agg(
         F.count_if((F.col("x") < F.col("whisker_low")) | (F.col("x") > F.col("whisker_high"))).alias("outliers"))
     return out.select(F.lit(grouping).alias("grouping"), "group", "q1", "median", "q3", "whisker_low", "whisker_high",
                       F.col("outliers").cast("long"))
@@ -90,7 +92,7 @@ def density_curve(df: DataFrame, col: str, by: str, points: int = 200) -> DataFr
     stats = stats.withColumn("h", F.lit(1.06) * F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     distinct = d.groupBy("model", "e").agg(F.count(F.lit(1)).alias("w"))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    pairs = distinct.join(F.broadcast(stats), "model").select("model", "e", "w", "n", "h", grid)
+    pairs = distinct.join(stats, "model").select("model", "e", "w", "n", "h", grid)
     x = F.lit(lo) + F.col("point") * F.lit(step)
     kernel = F.exp(-F.pow((x - F.col("e")) / F.col("h"), 2) / 2) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     out = pairs.groupBy("model", "point", "n").agg(F.sum(F.col("w") * kernel).alias("_s"))
@@ -102,14 +104,14 @@ def clip_quantiles(df: DataFrame, col: str, lo_q: float | None, hi_q: float | No
                    by: list[str] | None = None) -> DataFrame:
     """Add ``clipped``: ``col`` limited to its interpolated quantiles, over all rows or per ``by`` group.
 
-    The quantiles are one small aggregate (one row per group) broadcast back
+    The quantiles are one small aggregate (one row per group) joined back
     to the rows.
     """
     by = by or []
     qs = [q for q in (lo_q, hi_q) if q is not None]
     if by:
         stats = df.groupBy(*by).agg(F.percentile(_num(col), qs).alias("_q"))
-        joined = df.join(F.broadcast(stats), by)
+        joined = df.join(stats, by)
         q = F.col("_q")
     else:
         row = df.agg(F.percentile(_num(col), qs)).first()
