@@ -1,9 +1,9 @@
 """Chronological splits, scaling, targets and next-hour forecasts.
 
 Linear models are solved exactly from the normal equations: each partition
-forms its partial X'X and X'y with NumPy over Arrow batches, and only these
-p x p partials (p = feature count) reach the driver, where the small system
-is solved.  Tree models use Spark MLlib.
+forms its partial X'X and X'y with NumPy over Arrow batches, Spark sums the
+partials, and only the p x p total (p = feature count) reaches the driver,
+where the small system is solved.  Tree models use Spark MLlib.
 """
 
 from __future__ import annotations
@@ -173,8 +173,8 @@ def gram(df: DataFrame, features: list[str], label: str):
 
     A first aggregate finds the means; each partition then sums
     ``(x - mean)(x - mean)'`` and ``(x - mean)(y - mean_y)`` with NumPy over
-    Arrow batches, and only one p x p partial per partition reaches the
-    driver.  Centring before summing keeps the small variances of features
+    Arrow batches; the partials are summed by Spark, and only the p x p total
+    reaches the driver.  Centring before summing keeps the small variances of features
     with large means (latitudes, distances) exact to double precision.
     Returns ``(n, mean_x, mean_y, sxx, sxy)``.
     """
@@ -200,14 +200,15 @@ def gram(df: DataFrame, features: list[str], label: str):
         yield pd.DataFrame({"n": [n], "xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()], "yy": [yy]})
 
     cols = [F.col(f).cast("double").alias(f) for f in features] + [F.col(label).cast("double").alias(label)]
-    parts = df.select(*cols).mapInPandas(partials, _GRAM_SCHEMA).collect()
-    sxx = np.zeros((p, p))
-    sxy = np.zeros(p)
-    n = 0
-    for r in parts:
-        sxx += np.array(r["xtx"]).reshape(p, p)
-        sxy += np.array(r["xty"])
-        n += r["n"]
+    parts = df.select(*cols).mapInPandas(partials, _GRAM_SCHEMA)
+    # Partials are summed entry by entry in Spark, so the driver receives p^2 + p + 1 numbers
+    # however many partitions the table has.
+    entries = parts.select(F.posexplode(F.concat(F.array(F.col("n").cast("double")), "xty", "xtx")).alias("k", "v"))
+    sums = {r["k"]: r["s"] for r in entries.groupBy("k").agg(F.sum("v").alias("s")).collect()}
+    flat = np.array([sums.get(k, 0.0) for k in range(1 + p + p * p)])
+    n = int(round(flat[0]))
+    sxy = flat[1:1 + p]
+    sxx = flat[1 + p:].reshape(p, p)
     return n, mx, my, sxx, sxy
 
 
