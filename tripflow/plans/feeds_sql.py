@@ -151,6 +151,62 @@ SELECT c.grid_id, s.station_count, s.total_capacity, coalesce(t.p, 0) / d.n AS m
          AS daily_turnover
 FROM cells c LEFT JOIN per_cell t USING (grid_id) LEFT JOIN supply s USING (grid_id), days d"""
 
+_ALL_CELLS = """
+cells AS (
+  SELECT grid_id, split_part(grid_id, '_', 1)::DOUBLE AS grid_center_lat,
+         split_part(grid_id, '_', 2)::DOUBLE AS grid_center_lng,
+         (sum(pickup_count) + sum(dropoff_count))::BIGINT AS total_events
+  FROM flows GROUP BY grid_id
+)"""
+
+
+def _lag(col: str, name: str, k: int) -> str:
+    return f"lag({col}, {k}) OVER w::DOUBLE AS {name}_lag_{k}"
+
+
+def _trailing_mean(col: str, name: str, n: int) -> str:
+    frame = f"(w ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    return f"CASE WHEN count({col}) OVER {frame} = {n} THEN avg({col}) OVER {frame} END AS {name}_rolling_mean_{n}"
+
+
+_SPATIAL_WINDOWS = ",\n         ".join(
+    [_lag("pickup_count", "pickup", k) for k in (1, 2, 3, 24, 168)]
+    + [_lag("dropoff_count", "dropoff", k) for k in (1, 24, 168)]
+    + [_lag("net_flow", "net_flow", k) for k in (1, 24, 168)]
+    + [_trailing_mean("net_flow", "net_flow", 24)]
+    + [_lag("dropoff_count", "dropoff", k) for k in (2, 3)]
+    + [_lag("net_flow", "net_flow", k) for k in (2, 3)]
+    + [_trailing_mean("net_flow", "net_flow", n) for n in (3, 6)]
+    + ["avg(pickup_count) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + "
+       "avg(dropoff_count) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS historical_avg_demand"])
+
+SPATIAL_MODEL_DATASET_SQL = _with(_clean_ctes(box="each"), _flows_ctes(each=True), _ALL_CELLS, _PANEL, _STATIONS,
+                                  _CELL_FEATURES, _DOCKS, _SUPPLY, _POIS, _POI_COUNTS) + f""",
+feat AS (
+  SELECT p.*, f.nearest_subway_distance, f.subway_count_500m, f.subway_count_1000m, f.transit_congestion_index,
+         hour(p.datetime)::INT AS hour, (isodow(p.datetime) - 1)::INT AS weekday, month(p.datetime)::INT AS month,
+         {", ".join(f"q.{t}_count_500m" for t in _POI_TYPES)},
+         s.station_count, s.total_capacity, s.current_bikes, s.current_empty_docks, s.current_ebikes
+  FROM panel p LEFT JOIN cell_features f USING (grid_id) LEFT JOIN poi_cell q USING (grid_id)
+  LEFT JOIN supply s USING (grid_id)
+),
+win AS (
+  SELECT datetime, grid_id, pickup_count, dropoff_count, net_flow, pickup_member_count, pickup_casual_count,
+         pickup_electric_count, pickup_classic_count, grid_center_lat, grid_center_lng, nearest_subway_distance,
+         subway_count_500m, subway_count_1000m, transit_congestion_index, hour, weekday, month,
+         (weekday >= 5)::INT AS is_weekend, (hour IN (7, 8, 9, 17, 18, 19))::INT AS is_rush_hour,
+         sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
+         sin(2 * pi() * weekday / 7) AS weekday_sin, cos(2 * pi() * weekday / 7) AS weekday_cos,
+         {_SPATIAL_WINDOWS},
+         {", ".join(f"{t}_count_500m" for t in _POI_TYPES)},
+         station_count, total_capacity, current_bikes, current_empty_docks, current_ebikes,
+         lead(pickup_count, 1) OVER w::DOUBLE AS pickup_count_next_hour,
+         lead(dropoff_count, 1) OVER w::DOUBLE AS dropoff_count_next_hour,
+         lead(net_flow, 1) OVER w::DOUBLE AS net_flow_next_hour
+  FROM feat WINDOW w AS (PARTITION BY grid_id ORDER BY datetime)
+)
+SELECT * FROM win WHERE COLUMNS(*) IS NOT NULL"""
+
 QUERIES = {
     "parse_station_feed": PARSE_STATION_FEED_SQL,
     "parse_pois": PARSE_POIS_SQL,
@@ -159,4 +215,5 @@ QUERIES = {
     "cell_summary": CELL_SUMMARY_SQL,
     "points_in_extent": POINTS_IN_EXTENT_SQL,
     "dock_turnover": DOCK_TURNOVER_SQL,
+    "spatial_model_dataset": SPATIAL_MODEL_DATASET_SQL,
 }
