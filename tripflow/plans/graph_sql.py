@@ -628,6 +628,25 @@ LATERAL (SELECT CASE r.step WHEN 1 THEN n0 - n1 WHEN 2 THEN n1 - n2 WHEN 3 THEN
                   AS rows_remaining
          FROM counts)"""
 
+_FEATURES = [c for c in _DATASET_NUMERIC if not c.endswith("_next_hour")]
+
+STANDARDIZE_SQL = "WITH model_table AS (" + REGIONAL_MODEL_DATASET_SQL + """),
+hour_pos AS (
+  SELECT datetime, row_number() OVER (ORDER BY datetime) - 1 AS pos, count(*) OVER () AS n
+  FROM (SELECT DISTINCT datetime FROM model_table)
+),
+longs AS (
+  SELECT datetime, grid_id, is_train, unnest(map_keys(m)) AS feature, unnest(map_values(m)) AS x
+  FROM (SELECT t.datetime, t.grid_id, h.pos < floor(h.n * 0.7) AS is_train,
+               MAP([""" + ", ".join(f"'{c}'" for c in _FEATURES) + """],
+                   [""" + ", ".join(f"t.{c}::DOUBLE" for c in _FEATURES) + """]) AS m
+        FROM model_table t JOIN hour_pos h USING (datetime))
+),
+stats AS (SELECT feature, avg(x) AS mu, stddev_pop(x) AS sd FROM longs WHERE is_train GROUP BY feature)
+SELECT datetime, grid_id, feature,
+       (x - coalesce(mu, 0.0)) / CASE WHEN sd IS NULL OR isnan(sd) OR sd < 1e-6 THEN 1.0 ELSE sd END AS value
+FROM longs LEFT JOIN stats USING (feature)"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -661,6 +680,7 @@ QUERIES = {
     "cleaning_report": CLEANING_REPORT_SQL,
     "adjacency_matrix": ADJACENCY_MATRIX_SQL,
     "describe_features": DESCRIBE_FEATURES_SQL,
+    "standardize": STANDARDIZE_SQL,
     "risk_highlights": RISK_HIGHLIGHTS_SQL,
     "select_months": SELECT_MONTHS_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
