@@ -189,3 +189,36 @@ def test_lookback_windows_are_stamped_at_the_target_hour(spark):
     first = got[0]
     assert first.features == [[0.0, 0.0], [1.0, 10.0], [2.0, 20.0]]
     assert (first.label, first.baseline) == (30.0, 20.0)
+
+
+def test_sample_is_the_same_on_any_partitioning(spark):
+    from tripflow.operators.sampling import sample_rows
+    base = ts("2025-04-01 00:00:00")
+    rows = [(base + dt.timedelta(hours=i % 50), f"c{i % 7}", i) for i in range(350)]
+    df = spark.createDataFrame(rows, "datetime timestamp_ntz, grid_id string, v int").dropDuplicates(["datetime", "grid_id"])
+    a = {tuple(r) for r in sample_rows(df.repartition(1), 20, 5, ["datetime", "grid_id"]).collect()}
+    b = {tuple(r) for r in sample_rows(df.repartition(13), 20, 5, ["datetime", "grid_id"]).collect()}
+    c = {tuple(r) for r in sample_rows(df, 20, 6, ["datetime", "grid_id"]).collect()}
+    assert a == b and len(a) == 20 and a != c
+
+
+def test_row_cap_keeps_evenly_spaced_positions(spark):
+    from tripflow.operators.sampling import cap_rows
+    base = ts("2025-04-01 00:00:00")
+    rows = [(base + dt.timedelta(hours=h), f"c{k}") for h in range(13) for k in range(3)]
+    df = spark.createDataFrame(rows, "datetime timestamp_ntz, grid_id string")
+    n, m = len(rows), 7
+    got = sorted(r.position for r in cap_rows(df, m).collect())
+    assert got == [i * (n - 1) // (m - 1) for i in range(m)]
+    assert cap_rows(df, 100).count() == n
+
+
+def test_sketch_threshold_is_close_in_rank(spark):
+    vals = [float(v % 97) for v in range(5000)]
+    df = spark.createDataFrame([(v,) for v in vals], "net_flow_next_hour double")
+    got = R.risk_threshold(df, exact=False).first()[0]
+    ordered = sorted(abs(v) for v in vals)
+    m = len(ordered)
+    target = 0.75 * (m - 1)
+    ranks = [i for i, v in enumerate(ordered) if v == got]
+    assert ranks and min(abs(i - target) for i in ranks) <= 0.001 * m + 1
