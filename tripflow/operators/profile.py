@@ -151,8 +151,14 @@ def pearson(x: Column, y: Column) -> Column:
 
 def cross_cell_correlation(df: DataFrame, features: list[str], target: Column, key: str = "grid_id",
                            top: int = 13) -> DataFrame:
-    """Correlate per-cell feature means with the per-cell mean of ``target``; the ``top`` strongest, ranked."""
-    per_cell = df.groupBy(key).agg(*[F.avg(_num(f)).alias(f) for f in features], F.avg(target).alias("_t"))
+    """Correlate per-cell feature means with the per-cell mean of ``target``; the ``top`` strongest, ranked.
+
+    Per-cell means are rounded to 12 decimals, so a feature equal in every
+    cell (calendar terms over a dense panel) is exactly constant whatever
+    order its sums were taken in, and gets a null correlation.
+    """
+    per_cell = df.groupBy(key).agg(*[F.round(F.avg(_num(f)), 12).alias(f) for f in features],
+                                   F.round(F.avg(target), 12).alias("_t"))
     r = per_cell.agg(*[pearson(F.col(f), F.col("_t")).alias(f) for f in features])
     long = r.unpivot([], features, "feature", "correlation")
     w = Window.orderBy(F.desc_nulls_last(F.abs("correlation")), F.asc("feature"))

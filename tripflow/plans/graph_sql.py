@@ -647,6 +647,25 @@ SELECT datetime, grid_id, feature,
        (x - coalesce(mu, 0.0)) / CASE WHEN sd IS NULL OR isnan(sd) OR sd < 1e-6 THEN 1.0 ELSE sd END AS value
 FROM longs LEFT JOIN stats USING (feature)"""
 
+SPATIAL_CORRELATION_SQL = "WITH model_table AS (" + REGIONAL_MODEL_DATASET_SQL + """),
+per_cell AS (
+  SELECT grid_id, """ + ", ".join(f"round(avg({c}::DOUBLE), 12) AS {c}" for c in _FEATURES) + """,
+         round(avg(abs(net_flow)::DOUBLE), 12) AS t
+  FROM model_table GROUP BY grid_id
+),
+longs AS (
+  SELECT grid_id, t, unnest(map_keys(m)) AS feature, unnest(map_values(m)) AS x
+  FROM (SELECT grid_id, t, MAP([""" + ", ".join(f"'{c}'" for c in _FEATURES) + """],
+                               [""" + ", ".join(_FEATURES) + """]) AS m FROM per_cell)
+),
+corr AS (
+  SELECT feature, CASE WHEN stddev_samp(x) * stddev_samp(t) > 0
+                       THEN covar_samp(x, t) / (stddev_samp(x) * stddev_samp(t)) END AS correlation
+  FROM longs GROUP BY feature
+)
+SELECT feature, correlation, row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature)::INT AS rank
+FROM corr QUALIFY rank <= 13"""
+
 QUERIES = {
     "clean_trips": CLEAN_TRIPS_SQL,
     "cell_flows": CELL_FLOWS_SQL,
@@ -681,6 +700,7 @@ QUERIES = {
     "adjacency_matrix": ADJACENCY_MATRIX_SQL,
     "describe_features": DESCRIBE_FEATURES_SQL,
     "standardize": STANDARDIZE_SQL,
+    "spatial_correlation": SPATIAL_CORRELATION_SQL,
     "risk_highlights": RISK_HIGHLIGHTS_SQL,
     "select_months": SELECT_MONTHS_SQL,
     "latest_snapshot": LATEST_SNAPSHOT_SQL,
