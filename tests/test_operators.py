@@ -222,3 +222,16 @@ def test_sketch_threshold_is_close_in_rank(spark):
     target = 0.75 * (m - 1)
     ranks = [i for i, v in enumerate(ordered) if v == got]
     assert ranks and min(abs(i - target) for i in ranks) <= 0.001 * m + 1
+
+
+def test_durations_do_not_depend_on_the_session_zone(spark):
+    rows = [raw_trip("A", "2025-03-09 01:30:00", "2025-03-09 03:30:00.5"),
+            raw_trip("B", "2025-11-02 00:30:00", "2025-11-02 02:30:00")]
+    df = spark.createDataFrame(rows, RAW)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.ride_id: r.duration_min for r in C.clean_trips(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got["A"] == pytest.approx(120.0 + 0.5 / 60) and got["B"] == pytest.approx(120.0)

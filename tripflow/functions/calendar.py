@@ -35,6 +35,21 @@ def parse_feed_hour(text) -> Column:
                   F.concat(F.regexp_replace(text, "T", " "), F.lit(":00")).try_cast("timestamp_ntz"))
 
 
+def ntz_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, by calendar arithmetic.
+
+    Casting a zone-less value to a zoned timestamp would consult the session
+    time zone and shift differences across daylight-saving changes; days,
+    hours, minutes and fractional seconds are taken from the wall clock
+    instead, so the result never depends on the session.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + (seconds * 1_000_000).cast("long")
+
+
 def floor_hour(ts) -> Column:
     """Zone-less start of the hour of a zone-less timestamp."""
     ts = _col(ts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.calendar import floor_hour, parse_ntz
+from tripflow.functions.calendar import floor_hour, ntz_micros, parse_ntz
 from tripflow.functions.geo import SERVICE_BOX, BoundingBox, grid_id, in_box
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
@@ -51,8 +51,8 @@ def parse_trip_times(df: DataFrame) -> DataFrame:
 
 
 def duration_minutes(start: Column, end: Column) -> Column:
-    """Exact elapsed minutes, fractional seconds included."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
+    """Exact elapsed wall-clock minutes between zone-less times, fractional seconds included."""
+    return (ntz_micros(end) - ntz_micros(start)) / F.lit(60_000_000.0)
 
 
 def filter_duration(df: DataFrame, lo: float = 1.0, hi: float = 1440.0) -> DataFrame:

@@ -64,7 +64,8 @@ def interpolate_gaps(df: DataFrame, cols: list[str], order: str = "datetime", ke
     prev_frame = w.rowsBetween(Window.unboundedPreceding, 0)
     next_frame = w.rowsBetween(0, Window.unboundedFollowing)
     if by == "time":
-        x = F.unix_micros(F.col(order).cast("timestamp")).cast("double")
+        from tripflow.functions.calendar import ntz_micros
+        x = ntz_micros(order).cast("double")
     else:
         x = F.row_number().over(w).cast("double")
     out = df.withColumn("_x", x)
