@@ -28,16 +28,15 @@ POI_TYPES = ("shop", "restaurant", "cafe", "school", "park", "residential", "com
 
 
 def _extent(*frames: tuple[DataFrame, str, str]) -> tuple[float, float, float, float, float]:
-    """Greatest |lat| and the lat / lng extent over several point sets (one aggregate each)."""
-    lat_lo, lat_hi, lng_lo, lng_hi, abs_hi = math.inf, -math.inf, math.inf, -math.inf, 0.0
+    """Greatest |lat| and the lat / lng extent over several point sets, in one aggregate."""
+    points = None
     for df, lat, lng in frames:
-        r = df.agg(F.min(lat), F.max(lat), F.min(lng), F.max(lng), F.max(F.abs(F.col(lat)))).first()
-        if r[0] is None:
-            continue
-        lat_lo, lat_hi = min(lat_lo, r[0]), max(lat_hi, r[1])
-        lng_lo, lng_hi = min(lng_lo, r[2]), max(lng_hi, r[3])
-        abs_hi = max(abs_hi, r[4])
-    return lat_lo, lat_hi, lng_lo, lng_hi, abs_hi
+        part = df.select(F.col(lat).cast("double").alias("_lat"), F.col(lng).cast("double").alias("_lng"))
+        points = part if points is None else points.unionByName(part)
+    r = points.agg(F.min("_lat"), F.max("_lat"), F.min("_lng"), F.max("_lng"), F.max(F.abs(F.col("_lat")))).first()
+    if r[0] is None:
+        return math.inf, -math.inf, math.inf, -math.inf, 0.0
+    return r[0], r[1], r[2], r[3], r[4]
 
 
 class BucketGrid:
