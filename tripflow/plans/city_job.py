@@ -3,7 +3,6 @@ its descriptive tables and its next-hour rental forecasts."""
 
 from __future__ import annotations
 
-import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -181,25 +180,33 @@ def pearson(a: str, b: str):
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of the 13 demand, weather and calendar columns.
+
+    One aggregate computes each unordered pair once and emits it for both
+    orders, so the matrix is exactly symmetric; the rows are exploded in
+    Spark, nothing passes through the driver.
+    """
     d = CityJob(spark, data_dir).dataset
     cols = CORRELATION_COLUMNS
-    r = d.agg(*[pearson(a, b).alias(f"{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]).first()
-    rows = []
+    cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            v = r[f"{min(i, j)}_{max(i, j)}"]
-            rows.append((a, b, None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)))
-    return spark.createDataFrame(rows, "column_a string, column_b string, correlation double")
+            r = pearson(cols[min(i, j)], cols[max(i, j)])
+            cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("correlation")))
+    return d.agg(F.array(*cells).alias("m")).select(F.explode("m").alias("c")).select("c.*")
 
 
 def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 48) -> DataFrame:
-    """Pearson correlation of rental_count with its own shift, lags 1..max_lag."""
+    """Pearson correlation of rental_count with its own shift, lags 1..max_lag (one aggregate, exploded in Spark).
+
+    The city series has one row per hour, so its keyless window is bounded by the time span.
+    """
     d = CityJob(spark, data_dir).dataset.select("datetime", "rental_count")
     w = Window.orderBy("datetime")
     lagged = d.select("rental_count", *[F.lag("rental_count", k).over(w).alias(f"l{k}") for k in range(1, max_lag + 1)])
-    r = lagged.agg(*[pearson("rental_count", f"l{k}").alias(f"a{k}") for k in range(1, max_lag + 1)]).first()
-    rows = [(k, None if r[f"a{k}"] is None or math.isnan(r[f"a{k}"]) else float(r[f"a{k}"])) for k in range(1, max_lag + 1)]
-    return spark.createDataFrame(rows, "lag int, autocorrelation double")
+    per_lag = [F.struct(F.lit(k).alias("lag"), pearson("rental_count", f"l{k}").alias("autocorrelation"))
+               for k in range(1, max_lag + 1)]
+    return lagged.agg(F.array(*per_lag).alias("m")).select(F.explode("m").alias("c")).select("c.*")
 
 
 # ---------------------------------------------------------------------- city forecasts
