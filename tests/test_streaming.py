@@ -67,3 +67,21 @@ def test_stream_restarts_without_double_counting(spark):
     first = spark.createDataFrame([r for r in data if r[-1] == members[0]], TRIP_RAW_SCHEMA)
     flows.apply_batch(first, 0)
     assert_same_rows(flows.result().toPandas(), want)
+
+
+def test_uncommitted_attempts_are_never_read(spark):
+    data = rows()
+    root = tempfile.mkdtemp(prefix="stream-")
+    flows = StreamingCellFlows(spark, f"{root}/state")
+    first = spark.createDataFrame([r for r in data if r[-1] == "202504-tripdata_1.csv"], TRIP_RAW_SCHEMA)
+    flows.apply_batch(first, 0)
+    # A made-up partial attempt of batch 1, as a crash before its done-marker would leave it.
+    junk = FL.cell_flows(C.clean_trips(spark.createDataFrame(data, TRIP_RAW_SCHEMA)))
+    junk.write.parquet(f"{root}/state/flows/batch={1:012d}/attempt=crashed")
+    want = FL.cell_flows(C.clean_trips(first)).select("datetime", "grid_id", "pickup_count", "dropoff_count")
+    assert_same_rows(flows.result().toPandas(), want.toPandas())
+    second = spark.createDataFrame([r for r in data if r[-1] == "202504-tripdata_2.csv"], TRIP_RAW_SCHEMA)
+    flows.apply_batch(second, 1)
+    both = spark.createDataFrame([r for r in data if r[-1] <= "202504-tripdata_2.csv"], TRIP_RAW_SCHEMA)
+    want = FL.cell_flows(C.clean_trips(both)).select("datetime", "grid_id", "pickup_count", "dropoff_count")
+    assert_same_rows(flows.result().toPandas(), want.toPandas())

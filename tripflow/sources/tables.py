@@ -87,8 +87,12 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: list[s
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the stage table at ``path`` (Parquet or CSV with a header) and return it read back."""
-    w = df.write.mode("overwrite").format(fmt)
+    """Write a new stage table at ``path`` (Parquet or CSV with a header) and return it read back.
+
+    An existing table at ``path`` is an error: stage tables are written once
+    per run folder and never replaced.
+    """
+    w = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         w = w.option("header", "true")
     if partition_by:

@@ -6,20 +6,23 @@ the cleaned table by ride: a ride already kept from an earlier member keeps
 that row, so after every member the table equals a full clean of everything
 landed so far.
 
-State lives in one folder:
+State lives in one folder, and every attempt at a member writes its own
+sub-folders, so nothing is ever overwritten or deleted:
 
-``rides/member=<m>``   ride ids whose first row came from member ``m``
-``clean/member=<m>``   the cleaned rows of those rides
-``done/member=<m>``    written last; a member counts only once it exists
+``rides/member=<m>/attempt=<a>``   ride ids whose first row came from member ``m``
+``clean/member=<m>/attempt=<a>``   the cleaned rows of those rides
+``done/member=<m>/attempt=<a>``    written last; the attempt counts only once it exists
 
-A stop at any point leaves a member either marked done with both tables
-complete, or unmarked; an unmarked member is simply processed again, and its
-two folders are overwritten.  Processing a member that is already done
-changes nothing.
+A stop at any point leaves an attempt either marked done with both tables
+complete, or unmarked and never read; a member without a done attempt is
+simply processed again under a new attempt.  Processing a member that is
+already done changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +50,29 @@ class TripIngest:
         self.box = box
         self.grid_size = grid_size
 
-    def _path(self, table: str, member: str | None = None) -> str:
-        return f"{self.state}/{table}" + (f"/{member_folder(member)}" if member is not None else "")
+    def _path(self, table: str, member: str | None = None, attempt: str | None = None) -> str:
+        path = f"{self.state}/{table}"
+        if member is not None:
+            path += f"/{member_folder(member)}"
+        if attempt is not None:
+            path += f"/attempt={attempt}"
+        return path
+
+    def committed(self) -> dict[str, str]:
+        """Done members and the attempt that committed each (the least, if a member was committed twice)."""
+        root = self._path("done")
+        if not path_exists(self.spark, root):
+            return {}
+        rows = self.spark.read.parquet(root).select("source_file", "attempt_id").collect()
+        out: dict[str, str] = {}
+        for member, attempt in rows:
+            if member not in out or attempt < out[member]:
+                out[member] = attempt
+        return out
 
     def done_members(self) -> list[str]:
         """Members whose rows are committed, in ascending order."""
-        if not path_exists(self.spark, self._path("done")):
-            return []
-        rows = self.spark.read.parquet(self._path("done")).select("source_file").collect()
-        return sorted(r[0] for r in rows)
+        return sorted(self.committed())
 
     def pending(self, landed: DataFrame) -> list[str]:
         """Landed members not yet done, ascending; a new member sorting before a done one is an error."""
@@ -66,24 +83,23 @@ class TripIngest:
             raise ValueError(f"member {todo[0]} arrived after later member {max(done)} was processed")
         return todo
 
-    def _seen_rides(self) -> DataFrame | None:
-        done = self.done_members()
-        if not done:
-            return None
-        return self.spark.read.parquet(*[self._path("rides", m) for m in done]).select("ride_id")
+    def _tables(self, table: str) -> list[str]:
+        return [self._path(table, m, a) for m, a in sorted(self.committed().items())]
 
     def process(self, landed: DataFrame, member: str) -> None:
         """Clean one member and commit it; a no-op when the member is already done."""
-        if path_exists(self.spark, f"{self._path('done', member)}/_SUCCESS"):
+        if member in self.committed():
             return
+        attempt = uuid.uuid4().hex
         firsts = first_rows(landed.filter(F.col("source_file") == member))
-        seen = self._seen_rides()
-        fresh = firsts if seen is None else firsts.join(seen, "ride_id", "left_anti")
-        fresh.select("ride_id").write.mode("overwrite").parquet(self._path("rides", member))
-        clean = clean_rides(fresh, self.box, "both", self.grid_size)
-        clean.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(self._path("clean", member))
-        marker = self.spark.createDataFrame([(member,)], "source_file string")
-        marker.coalesce(1).write.mode("overwrite").parquet(self._path("done", member))
+        earlier = self._tables("rides")
+        if earlier:
+            firsts = firsts.join(self.spark.read.parquet(*earlier).select("ride_id"), "ride_id", "left_anti")
+        firsts.select("ride_id").write.parquet(self._path("rides", member, attempt))
+        clean = clean_rides(firsts, self.box, "both", self.grid_size)
+        clean.select(*INGEST_COLUMNS).write.parquet(self._path("clean", member, attempt))
+        marker = self.spark.createDataFrame([(member, attempt)], "source_file string, attempt_id string")
+        marker.coalesce(1).write.parquet(self._path("done", member, attempt))
 
     def run(self, landed: DataFrame, max_members: int | None = None) -> list[str]:
         """Process pending members in order, at most ``max_members`` of them; returns those processed."""
@@ -96,10 +112,10 @@ class TripIngest:
 
     def cleaned(self) -> DataFrame:
         """The cleaned table over every done member."""
-        done = self.done_members()
-        if not done:
+        tables = self._tables("clean")
+        if not tables:
             return self.spark.createDataFrame([], CLEAN_SCHEMA)
-        return self.spark.read.parquet(*[self._path("clean", m) for m in done]).select(*INGEST_COLUMNS)
+        return self.spark.read.parquet(*tables).select(*INGEST_COLUMNS)
 
 
 CLEAN_SCHEMA = ("ride_id string, started_at timestamp_ntz, ended_at timestamp_ntz, duration_min double, "
