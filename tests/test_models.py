@@ -93,3 +93,25 @@ def test_ablation_sets_have_fixed_sizes(job):
     assert len(sets["no_subway"]) == len(job.features) - 4
     assert len(sets["map_only"]) == 6
     assert not set(sets["temporal_only"]) & {"grid_center_lat", "grid_center_lng", "nearest_subway_distance"}
+
+
+def test_graph_forecast_beats_last_hour_and_reports_losses(mid_job):
+    gf = model_job.GraphForecast(mid_job)
+    pred = gf.predictions
+    last = mid_job.persistence.filter(F.col("model") == "last_hour")
+    assert pred.count() == last.count()
+    rmse = {name: df.agg(F.sqrt(F.avg(F.col("error") ** 2))).first()[0] for name, df in (("graph", pred), ("last", last))}
+    assert rmse["graph"] < rmse["last"]
+    losses = gf.losses.orderBy("round").collect()
+    assert losses and all(r.train_loss >= 0 and r.validation_loss >= 0 for r in losses)
+
+
+def test_ablation_verdict_measures_the_gap_to_the_full_set(spark):
+    from tripflow.operators.evaluate import ablation_verdict
+    rows = [("forest", "full", 5.0), ("boosted", "full", 4.0), ("forest", "map_only", 4.5), ("boosted", "map_only", 4.2),
+            ("forest", "no_subway", 4.1)]
+    df = spark.createDataFrame(rows, "model string, feature_set string, RMSE double")
+    got = {r.feature_set: (r.best_rmse, r.gap, r.keep) for r in ablation_verdict(df).collect()}
+    assert got["full"] == (4.0, 0.0, False)
+    assert got["map_only"][0] == 4.2 and got["map_only"][1] == pytest.approx(0.2) and got["map_only"][2] is False
+    assert got["no_subway"][1] == pytest.approx(0.1)
