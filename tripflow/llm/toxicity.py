@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,20 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function of a text column that gives its toxicity, 0 to 1, fitted on the labelled ones of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        terms, weights = shared.value
+        voters = Voters(terms)
+        for texts in batches:
+            yield pd.Series([1 / (1 + math.exp(-weights[voters.votes(t)].sum() - weights[-1])) for t in texts], dtype=float)
+
+    return lambda text: scores(F.coalesce(text, F.lit("")))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every whole text; ``labels`` has doc_id and toxic (0 or 1).
 
@@ -142,16 +157,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     out.  A null or empty text gets the score of a text without votes.  Without labels, the lexicon alone decides.  An
     empty table gives an empty one; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, weights = shared.value
-        voters = Voters(terms)
-        for keys, texts in chunks(batches):
-            scores = [1 / (1 + math.exp(-weights[voters.votes(t)].sum() - weights[-1])) for t in texts]
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(scores)], ["doc_id", "score"])
-
-    scored = keyed_texts(docs).mapInArrow(run, "doc_id long, score double")
+    score = toxicity_scorer(docs, labels)
+    scored = docs.select(docs["doc_id"].cast("long").alias("doc_id"), score(docs["text"]).alias("score"))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
