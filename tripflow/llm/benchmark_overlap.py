@@ -31,8 +31,8 @@ FILTER_BITS = 24
 
 
 def word_hashes(text: str) -> list[int]:
-    """A hash for each word, without case and ASCII punctuation."""
-    return list(map(xxh3_64_intdigest, text.encode("utf-8", "surrogatepass").lower().translate(None, PUNCTUATION).split()))
+    """A hash for each word, without case or ASCII punctuation."""
+    return list(map(xxh3_64_intdigest, text.lower().encode("utf-8", "surrogatepass").translate(None, PUNCTUATION).split()))
 
 
 def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:

@@ -159,7 +159,8 @@ def fitted_pieces(counts: DataFrame, pieces: list[tuple[bytes, float]]) -> list[
         uses = counts.where((F.col("n") == 1) & (F.col("word") != END)).select("word").mapInArrow(expect, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
         weights = {bytes(r.piece): r.uses + UNUSED for r in uses.collect()}  # a row for each piece
         total = sum(weights.values())
-        pieces = [(p, float(np.log(w / total))) for p, w in sorted(weights.items())] or pieces
+        if total > (UNUSED + 1e-6) * len(weights):  # else there was no such word
+            pieces = [(p, float(np.log(w / total))) for p, w in sorted(weights.items())]
     return pieces
 
 

@@ -27,7 +27,8 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are no text of the page.
-HIDDEN = frozenset("head iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("iframe math noscript object option script select style svg template textarea title".split())
+ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>|\Z", re.I) for t in HIDDEN}
 #: Elements that end when another of the same set begins beside them.
 SIBLINGS = {t: group for group in (("p",), ("li",), ("td", "th"), ("tr",), ("dt", "dd")) for t in group}
 
@@ -40,7 +41,7 @@ class Block(NamedTuple):
 
 def blocks_of(page: str) -> list[Block]:
     """Blocks of text in page order, each with the open elements around it and its characters inside links."""
-    blocks, stack, run, linked, at, hidden = [], [], [], 0, 0, None
+    blocks, stack, run, linked, at = [], [], [], 0, 0
 
     def flush() -> None:
         nonlocal linked
@@ -50,13 +51,8 @@ def blocks_of(page: str) -> list[Block]:
         run.clear()
         linked = 0
 
-    for m in MARKUP.finditer(page):
+    while m := MARKUP.search(page, at):
         tag = m[2].lower() if m[2] else None
-        if hidden:
-            if tag == hidden and m[1] or hidden == "head" and tag == "body":
-                hidden, at = None, m.end()
-            if hidden or tag != "body":
-                continue
         if at < m.start():
             run.append(page[at:m.start()])
             if any(t == "a" for t, _ in stack):
@@ -71,15 +67,14 @@ def blocks_of(page: str) -> list[Block]:
                 while stack.pop()[0] != tag:
                     pass
         elif tag in HIDDEN and not m[3].endswith("/"):
-            hidden = tag
+            at = ENDS[tag].search(page, at).end()
         elif tag not in EMPTY and not m[3].endswith("/"):
             if tag in SIBLINGS and any(t in SIBLINGS[tag] for t, _ in stack[-3:]):
                 while stack.pop()[0] not in SIBLINGS[tag]:
                     pass
             names = {x for n in NAMES.findall(m[3]) for x in re.split(r"[^a-z]+", n.lower()) if x} if m[3] else ()
             stack.append((tag, ("<" + tag, *sorted(names))))
-    if not hidden:
-        run.append(page[at:])
+    run.append(page[at:])
     flush()
     return blocks
 

@@ -22,8 +22,8 @@ from tripflow.llm.rows import chunks, kept, keyed_texts, table
 #: Labelled documents that the models are fitted on, at most.
 SAMPLE_DOCS = 20_000
 #: Insults that vote whether or not the labelled documents have them.
-LEXICON = ("bastard", "clown", "coward", "crap", "creep", "cretin", "degenerate", "disgusting", "dumb", "dumbass", "fool", "freak", "garbage", "idiot", "idiotic", "imbecile", "jerk", "liar", "loser", "lunatic",
-           "moron", "moronic", "parasite", "pathetic", "pig", "psycho", "rat", "scum", "scumbag", "shit", "slut", "sucker", "stupid", "trash", "traitor", "vermin", "vile", "whore", "worthless")
+LEXICON = ("bastard", "clown", "coward", "crap", "creep", "cretin", "degenerate", "disgusting", "dumb", "dumbass", "fool", "freak", "garbage", "idiot", "idiotic", "imbecile", "jerk", "loser", "lunatic",
+           "moron", "moronic", "parasite", "pathetic", "psycho", "scum", "scumbag", "shit", "slut", "sucker", "stupid", "trash", "traitor", "vermin", "whore", "worthless")
 #: Lengths in bytes of the word beginnings that can vote.
 STARTS = (4, 5, 6, 7)
 #: Voters found in labelled documents, at most, and how unlikely a chance finding must be for each.
@@ -125,8 +125,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], np.ndarray]:
     if not rows:
         return terms, np.append(np.full(len(terms), 4.0), -3.0)
     used = votes.any(0)
-    weights = np.full(len(terms) + 1, 4.0)  # of lexicon words that no labelled text has
-    weights[np.append(used, True)] = logistic(votes[:, used], label_model(votes[:, used], np.array([float(r.toxic) for r in rows])))
+    learned = logistic(votes[:, used], label_model(votes[:, used], np.array([float(r.toxic) for r in rows])))
+    weights = np.full(len(terms) + 1, 1 - learned[-1])  # a lexicon word that no labelled text has decides by itself
+    weights[np.append(used, True)] = learned
     return terms, weights
 
 
