@@ -45,7 +45,7 @@ def labelled_page(seed: int) -> tuple[str, set[str]]:
         elif kind == "comments":
             inner = "".join(rng.choice(["<p>{}</p>", "<div class=comment><b>{}</b><p>{}</p></div>", "<li>{}</li>"]).replace("{}", words(3, 40), 1).replace("{}", words(5, 60)) for _ in range(rng.randint(1, 4)))
         else:
-            inner = "".join(rng.choice(["{}", "<p>{}</p>", "<h3>{}</h3>", "<div>{}</div>"]).format(words(2, 30)) for _ in range(rng.randint(1, 3)))
+            inner = "".join(rng.choice(["{}", "<p>{}</p>", "<h3>{}</h3>", "<div>{}</div>", "<h1>{}</h1>" if kind == "top" else "<h2>{}</h2>"]).format(words(2, 30)) for _ in range(rng.randint(1, 3)))
         return start + inner + end
 
     def block(text: str, form: str) -> str:

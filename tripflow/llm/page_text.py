@@ -83,7 +83,8 @@ def features(block: Block) -> set[str]:
     words = block.text.count(" ") + 1
     tags = [x for x in block.path if x[0] == "<" and x[1:] not in INLINE]
     share = block.linked / len(block.text)
-    return {"any", *block.path, f"in {tags[-1] if tags else ''}", f"words {words.bit_length()}", f"linked {min(4, int(share * 4))}",
+    around = [x for x in block.path if x not in ("<html", "<body", "<div")]
+    return {"any", *block.path, f"first {around[0] if around else ''}", f"in {tags[-1] if tags else ''}", f"words {words.bit_length()}", f"linked {min(4, int(share * 4))}",
             f"ends {block.text[-1] in '.!?:'}", f"signs {'©' in block.text}"}
 
 
