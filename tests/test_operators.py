@@ -235,3 +235,69 @@ def test_durations_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got["A"] == pytest.approx(120.0 + 0.5 / 60) and got["B"] == pytest.approx(120.0)
+
+
+def test_weather_reply_without_one_variable_keeps_its_hours(spark):
+    from tripflow.sources.feeds import parse_weather
+    payload = '{"hourly": {"time": ["2025-04-01T00:00", "2025-04-01T01:00"], "temperature_2m": [5.5, null], "rain": [0, 1]}}'
+    got = parse_weather(spark.createDataFrame([(1, payload), (2, '{"error": true}')], "fetch_id long, payload string")).orderBy("datetime").collect()
+    assert [(r.datetime.hour, r.temperature_2m, r.rain, r.cloud_cover) for r in got] == [(0, 5.5, 0.0, None), (1, None, 1.0, None)]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+    from tripflow.sources.tables import scan_csv
+    (tmp_path / "stops.csv").write_text("lat,name\n1.5,North\nnone,South\n")
+    schema = StructType([StructField("name", StringType()), StructField("lat", DoubleType()), StructField("lng", DoubleType())])
+    assert sorted(map(tuple, scan_csv(spark, str(tmp_path / "stops.csv"), schema).collect())) == [("North", 1.5, None), ("South", None, None)]
+
+
+def test_density_of_equal_errors_is_null(spark):
+    from tripflow.operators.profile import density_curve
+    df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 0.0), ("b", 2.0)], "model string, e double")
+    got = density_curve(df, "e", "model", 3).collect()
+    assert {r.model: r.density is None for r in got} == {"a": True, "b": False} and len(got) == 6
+
+
+def test_gaps_are_filled_between_and_beyond_known_values(spark):
+    from tripflow.operators.windows import interpolate_gaps
+    df = spark.createDataFrame([(1, None), (2, 2.0), (3, None), (4, None), (5, 8.0), (6, None)], "datetime int, v double")
+    got = interpolate_gaps(df, ["v"], by="position").orderBy("datetime").collect()
+    assert [r.v for r in got] == [2.0, 2.0, 4.0, 6.0, 8.0, 8.0]
+
+
+def test_newly_landed_trips_are_counted_in_the_same_session(spark, small_dir, tmp_path):
+    from tripflow.plans import graph_job
+    from tripflow.sources.tables import read_trips
+    trips = read_trips(spark, small_dir)
+
+    def total():
+        return graph_job.cell_activity(spark, str(tmp_path)).groupBy().sum("total_events").first()[0]
+
+    trips.where("source_file like '202504%'").write.parquet(str(tmp_path / "trips.parquet"))
+    before = total()
+    trips.where("source_file like '202505%'").write.mode("append").parquet(str(tmp_path / "trips.parquet"))
+    assert total() > 1.5 * before
+
+
+def test_rental_counts_read_only_the_columns_they_need(spark, small_dir):
+    from tripflow.operators import flows
+    from tripflow.plans.city_job import CityJob
+    plan = flows.hourly_demand(CityJob(spark, small_dir).trips)._jdf.queryExecution().executedPlan().toString()
+    assert "ride_id" in plan and "station" not in plan and "start_lat" not in plan
+
+
+def test_hourly_stock_is_the_latest_report_of_the_hour(spark):
+    from tripflow.operators.spatial import hourly_availability
+    rows = [("a", "2025-07-01 10:05:00", 3, 7), ("a", "2025-07-01 10:50:00", 5, 5), ("a", "2025-07-01 10:50:00", 4, 9), ("a", "2025-07-01 10:50:00", 4, 9),
+            ("a", "2025-07-01 10:59:00", None, 1), ("a", "2025-07-01 11:00:00", 0, 10), ("b", "2025-07-01 10:00:00", 1, None)]
+    df = spark.createDataFrame(rows, "station_id string, t string, num_bikes_available int, num_docks_available int").withColumn("reported_at", F.to_timestamp_ntz("t"))
+    got = sorted(map(tuple, hourly_availability(df).collect()))
+    assert [(r[0], r[1].hour, *r[2:]) for r in got] == [("a", 10, 4, 9, 3, 5, 2), ("a", 11, 0, 10, 0, 10, 1)]
+
+
+def test_scene_errors_name_the_best_model(spark):
+    from tripflow.plans.city_job import scene_errors
+    guesses = spark.createDataFrame([("a", 1, 10.0, 12.0), ("a", 2, 10.0, 10.0), ("b", 1, 10.0, 11.0), ("b", 2, 10.0, 7.0)], "model string, datetime int, y_true double, y_pred double")
+    got = scene_errors(guesses, spark.createDataFrame([(1, "rush_rain"), (2, "offpeak_dry"), (3, "rush_dry")], "datetime int, scene string"))
+    assert sorted(map(tuple, got.collect())) == [("a", "offpeak_dry", 1, 0.0, 0.0, True), ("a", "rush_rain", 1, 2.0, 2.0, True), ("b", "offpeak_dry", 1, 3.0, 3.0, False), ("b", "rush_rain", 1, 1.0, 1.0, False)]

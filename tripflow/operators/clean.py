@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.calendar import floor_hour, ntz_micros, parse_ntz
 from tripflow.functions.geo import SERVICE_BOX, BoundingBox, grid_id, in_box
 
+# What cleaning reads; dock names and codes of a trip play no part in it.
+RIDE_COLUMNS = ("ride_id", "rideable_type", "started_at", "ended_at", "member_casual", "source_file")
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 DEDUPE_ORDER = ("source_file", "ended_at", "started_at")
 
@@ -73,11 +75,11 @@ def trip_flags(df: DataFrame) -> DataFrame:
 
 
 def assign_cells(df: DataFrame, grid_size: float = 0.01) -> DataFrame:
-    """Grid cell of both ends and the start and end hours."""
-    return (df.withColumn("start_grid_id", grid_id("start_lat", "start_lng", grid_size))
-              .withColumn("end_grid_id", grid_id("end_lat", "end_lng", grid_size))
-              .withColumn("start_hour", floor_hour("started_at"))
-              .withColumn("end_hour", floor_hour("ended_at")))
+    """The start and end hours, and the grid cell of both ends where the rides have positions."""
+    if set(COORDINATES) <= set(df.columns):
+        df = (df.withColumn("start_grid_id", grid_id("start_lat", "start_lng", grid_size))
+                .withColumn("end_grid_id", grid_id("end_lat", "end_lng", grid_size)))
+    return df.withColumn("start_hour", floor_hour("started_at")).withColumn("end_hour", floor_hour("ended_at"))
 
 
 REQUIRED_BASE = ("ride_id", "started_at", "ended_at")

@@ -127,7 +127,8 @@ def flow_panel(flows: DataFrame, cells: DataFrame, n_bound: int | None = None,
     left-joined and missing counts become 0.
     """
     span = span or hour_range(flows)
-    chosen = cells.select("grid_id")
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = cells.select("grid_id").repartition(tasks, "grid_id")  # so that the hours are generated in parallel
     if span is None:
         return with_centres(chosen.withColumn("datetime", F.lit(None).cast("timestamp_ntz")).limit(0)
                             .select("datetime", "grid_id", *[F.lit(0).cast("long").alias(c) for c in FLOW_COUNTS],

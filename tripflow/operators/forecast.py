@@ -256,30 +256,26 @@ def fit_forest(train: DataFrame, features: list[str], label: str, num_trees: int
 
 def fit_boosted(train: DataFrame, features: list[str], label: str, rounds: int = 180, rate: float = 0.06,
                 max_depth: int = 5, seed: int = 42, validation: str | None = None, tol: float = 1e-4,
-                min_leaf: int = 1, holdout: float | None = None):
+                min_leaf: int = 1, rows_per_task: int = 100_000):
     """Gradient-boosted regression trees on squared error.
 
     MLlib's boosting has no L2 leaf penalty.  ``validation`` names a boolean
     column of rows that only measure the loss, which switches on early
-    stopping; ``holdout`` instead sets aside that share of the rows, chosen
-    by a seeded hash of their values (so the same rows on any
-    partitioning), for the same purpose.
+    stopping; without it every row is fitted and every round runs.  Each
+    round is a few small jobs, so the rows are gathered into few partitions.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import GBTRegressor
     kw = {}
     cols = [*features, F.col(label).cast("double")]
-    if validation is None and holdout:
-        buckets = 1000
-        pick = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in (*features, label)]), F.lit(buckets))
-        train = train.withColumn("_holdout", pick < F.lit(int(holdout * buckets)))
-        validation = "_holdout"
     if validation:
         kw = {"validationIndicatorCol": validation, "validationTol": tol}
         cols.append(validation)
     gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=rate, maxDepth=max_depth,
-                       seed=seed, lossType="squared", minInstancesPerNode=min_leaf, **kw)
-    return Pipeline(stages=[assemble(features), gbt]).fit(train.select(*cols))
+                       seed=seed, lossType="squared", minInstancesPerNode=min_leaf,
+                       cacheNodeIds=True, checkpointInterval=20, maxMemoryInMB=1024, **kw)
+    tasks = max(1, -(-train.count() // rows_per_task))
+    return Pipeline(stages=[assemble(features), gbt]).fit(train.select(*cols).coalesce(tasks))
 
 
 def fitted(ws, name: str, fit):
@@ -290,7 +286,7 @@ def fitted(ws, name: str, fit):
     """
     from pyspark.ml import PipelineModel
     path = ws.path(name)
-    if ws.has(name):
+    if ws.marked(name):
         if ws.has(f"{name}/metadata"):
             return PipelineModel.load(path)
         return LinearModel.load(ws.spark, path)
@@ -299,4 +295,5 @@ def fitted(ws, name: str, fit):
         model.save(ws.spark, path)
     else:
         model.write().overwrite().save(path)
+    ws.mark(name)
     return model

@@ -80,7 +80,8 @@ def density_curve(df: DataFrame, col: str, by: str, points: int = 200) -> DataFr
 
     Bandwidth per group is Silverman's rule 1.06 * sd * n^(-1/5).  Equal
     values are counted first, so the grid is evaluated once per distinct
-    value rather than once per row.
+    value rather than once per row.  A group whose values are all equal has
+    no bandwidth and a null density.
     """
     d = df.select(F.col(by).alias("model"), _num(col).alias("e")).filter(F.col("e").isNotNull())
     r = d.agg(F.min("e"), F.max("e")).first()
@@ -89,7 +90,7 @@ def density_curve(df: DataFrame, col: str, by: str, points: int = 200) -> DataFr
     lo, hi = float(r[0]), float(r[1])
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     stats = d.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("e").alias("sd"))
-    stats = stats.withColumn("h", F.lit(1.06) * F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    stats = stats.withColumn("h", F.lit(1.06) * F.nullif("sd", F.lit(0.0)) * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     distinct = d.groupBy("model", "e").agg(F.count(F.lit(1)).alias("w"))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     pairs = distinct.join(stats, "model").select("model", "e", "w", "n", "h", grid)

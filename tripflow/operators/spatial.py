@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.calendar import floor_hour
 from tripflow.functions.geo import EARTH_RADIUS_M, SERVICE_BOX, BoundingBox, grid_id, haversine_m
 
 DEG_M = EARTH_RADIUS_M * math.pi / 180.0
@@ -137,14 +138,14 @@ def k_nearest(left: DataFrame, right: DataFrame, k: int, exclude_same_key: bool
 def normalize_stations(raw: DataFrame, box: BoundingBox | None = SERVICE_BOX, dedupe_points: bool = False) -> DataFrame:
     """One located station per key, inside the box, with mean position.
 
-    Column names are resolved through alias lists so that transit feeds with
-    other column names load unchanged.
+    Publishers name the columns differently; the first of these names that a
+    list has counts, whatever its case.
     """
     aliases = {
-        "key": ("stop_id", "gtfs_stop_id", "station_id", "complex_id", "id"),
-        "name": ("stop_name", "station_name", "name"),
-        "lat": ("stop_lat", "gtfs_latitude", "latitude", "lat"),
-        "lng": ("stop_lon", "gtfs_longitude", "longitude", "lon", "lng"),
+        "key": ("gtfs_stop_id", "station_id", "complex_id", "stop_id", "name"),
+        "name": ("stop_name", "station_name", "name", "line"),
+        "lat": ("gtfs_latitude", "latitude", "entrance_latitude", "stop_lat", "lat", "station_latitude"),
+        "lng": ("gtfs_longitude", "longitude", "entrance_longitude", "stop_lon", "lon", "lng", "station_longitude"),
     }
     lower = {c.lower(): c for c in raw.columns}
     picked = {}
@@ -229,3 +230,17 @@ def cells_extent(cells: DataFrame) -> BoundingBox | None:
 
 def points_in_box(points: DataFrame, box: BoundingBox, lat: str = "lat", lng: str = "lng") -> DataFrame:
     return points.filter(F.col(lat).between(box.lat_min, box.lat_max) & F.col(lng).between(box.lng_min, box.lng_max))
+
+
+def hourly_availability(reports: DataFrame) -> DataFrame:
+    """Stock of each dock and hour from its status reports; a report without both counts is left out.
+
+    ``bikes`` and ``empty_docks`` come from the hour's latest report, of several at that time the one with fewest
+    bikes, then fewest empty docks.  Hours without a report are absent.
+    """
+    usable = reports.where("num_bikes_available is not null and num_docks_available is not null").select(
+        "station_id", F.col("reported_at").cast("timestamp_ntz").alias("at"), F.col("num_bikes_available").cast("long").alias("b"), F.col("num_docks_available").cast("long").alias("d"))
+    times = usable.groupBy("station_id", "at").agg(F.min(F.struct("b", "d")).alias("stock"), F.min("b").alias("b"), F.min("d").alias("d"))
+    hours = times.groupBy("station_id", floor_hour("at").alias("datetime")).agg(
+        F.max_by("stock", "at").alias("stock"), F.min("b").alias("min_bikes"), F.min("d").alias("min_empty_docks"), F.count("*").alias("reports"))
+    return hours.select("station_id", "datetime", F.col("stock.b").alias("bikes"), F.col("stock.d").alias("empty_docks"), "min_bikes", "min_empty_docks", "reports")

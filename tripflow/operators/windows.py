@@ -58,11 +58,12 @@ def interpolate_gaps(df: DataFrame, cols: list[str], order: str = "datetime", ke
 
     ``by="time"`` interpolates in the order column's time; ``by="position"``
     in row position.  Known neighbours are found with ``last(ignorenulls)``
-    over forward and backward frames of the same series window.
+    over running frames of the series in rising and in falling order.
     """
     w = series_window(list(keys), order)
     prev_frame = w.rowsBetween(Window.unboundedPreceding, 0)
-    next_frame = w.rowsBetween(0, Window.unboundedFollowing)
+    falling = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    next_frame = falling.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
     if by == "time":
         from tripflow.functions.calendar import ntz_micros
         x = ntz_micros(order).cast("double")
@@ -73,8 +74,8 @@ def interpolate_gaps(df: DataFrame, cols: list[str], order: str = "datetime", ke
         known_x = F.when(F.col(c).isNotNull(), F.col("_x"))
         px = F.last(known_x, ignorenulls=True).over(prev_frame)
         pv = F.last(F.col(c), ignorenulls=True).over(prev_frame)
-        nx = F.first(known_x, ignorenulls=True).over(next_frame)
-        nv = F.first(F.col(c), ignorenulls=True).over(next_frame)
+        nx = F.last(known_x, ignorenulls=True).over(next_frame)
+        nv = F.last(F.col(c), ignorenulls=True).over(next_frame)
         filled = (F.when(F.col(c).isNotNull(), F.col(c))
                    .when(pv.isNull(), nv)
                    .when(nv.isNull(), pv)

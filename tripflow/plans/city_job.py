@@ -3,6 +3,7 @@ its descriptive tables and its next-hour rental forecasts."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,12 +27,12 @@ class CityJob:
     def __init__(self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self.ws = workspace or Workspace.for_inputs(spark, "city", (data_dir,))
+        self.ws = workspace or Workspace.for_inputs(spark, "city", data_dir)
 
     @cached_property
     def trips(self) -> DataFrame:
         """Cleaned rides without the position rules (the city job reads no coordinates)."""
-        t = C.clean_trips(self.inputs.trips, box=None, ends="none", require_coordinates=False)
+        t = C.clean_trips(self.inputs.trips.select(*C.RIDE_COLUMNS), box=None, ends="none", require_coordinates=False)
         return t.select("ride_id", "start_hour", "is_member", "is_casual", "is_electric", "is_classic")
 
     @cached_property
@@ -61,8 +62,9 @@ class CityJob:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        if self.span is None:
-            return self.spark.createDataFrame([], "datetime timestamp_ntz").limit(0)
+        if self.span is None:  # no common hour: an empty table of the usual columns
+            hour = dt.datetime(2000, 1, 1)
+            return X.city_aligned(self.demand, self.weather, list(WEATHER_VARIABLES), (hour, hour)).where(F.lit(False))
         return X.city_aligned(self.demand, self.weather, list(WEATHER_VARIABLES), self.span)
 
     @cached_property
@@ -214,7 +216,7 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 48) -> Da
 CITY_LABEL = "target_next_hour"
 # Trees of the city job: forest of 220 trees, leaf >= 2, every feature per split; boosting 260 rounds at 0.06.
 CITY_FOREST = {"num_trees": 220, "min_leaf": 2, "subset": "all", "max_depth": 12, "seed": 42}
-CITY_BOOSTED = {"rounds": 260, "rate": 0.06, "max_depth": 5, "min_leaf": 20, "holdout": 0.1, "seed": 42}
+CITY_BOOSTED = {"rounds": 260, "rate": 0.06, "max_depth": 3, "min_leaf": 20, "seed": 42}
 
 
 def city_features(df: DataFrame) -> list[str]:
@@ -256,6 +258,23 @@ def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def scene_errors(predictions: DataFrame, classes: DataFrame) -> DataFrame:
+    """Error of each model's predictions by weather and rush scene, and whether it is the best model over all hours.
+
+    ``predictions``: model, datetime, y_true, y_pred; ``classes``: datetime, scene.  Ties go to the first name.
+    """
+    errors = predictions.join(classes.select("datetime", "scene"), "datetime").withColumn("e", F.col("y_pred") - F.col("y_true"))
+    by_scene = errors.groupBy("model", "scene").agg(F.count("*").alias("hours"), F.avg(F.abs("e")).alias("mae"), F.avg(F.col("e") ** 2).alias("square"))
+    overall = errors.groupBy("model").agg(F.avg(F.col("e") ** 2).alias("all_square"))
+    best = overall.agg(F.min(F.struct("all_square", "model")).alias("b")).select(F.col("b.model").alias("best_model"))
+    return by_scene.join(best).select("model", "scene", "hours", "mae", F.sqrt("square").alias("rmse"), (F.col("model") == F.col("best_model")).alias("best"))
+
+
+def city_scene_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the city forecasts can be trusted in rush hour and off-peak, with and without rain."""
+    return scene_errors(city_forecast(spark, data_dir), CityJob(spark, data_dir).classes())
+
+
 NETWORK_LAYERS = (96, 48, 1)
 
 

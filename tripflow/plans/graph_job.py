@@ -37,13 +37,13 @@ class GraphJob:
         self.top_n = top_n
         self.grid_size = grid_size
         self.box = box
-        self.ws = workspace or Workspace.for_inputs(spark, "graph", (data_dir, top_n, grid_size, box))
+        self.ws = workspace or Workspace.for_inputs(spark, "graph", data_dir, top_n, grid_size, box)
 
     # ------------------------------------------------------------ trips and flows
     @cached_property
     def trips(self) -> DataFrame:
         """Cleaned trips, written partitioned by start month."""
-        cleaned = C.clean_trips(self.inputs.trips, self.box, "both", grid_size=self.grid_size)
+        cleaned = C.clean_trips(self.inputs.trips.select(*C.RIDE_COLUMNS, *C.COORDINATES), self.box, "both", grid_size=self.grid_size)
         cleaned = cleaned.select(*C.CLEAN_COLUMNS).withColumn("start_month", F.date_format("started_at", "yyyy-MM"))
         return self.ws.write(cleaned, "clean_trips", partition_by=["start_month"]).select(*C.CLEAN_COLUMNS)
 

@@ -29,16 +29,15 @@ TEMPORAL = X.CALENDAR + X.CYCLIC
 GEO = ["grid_center_lat", "grid_center_lng"]
 SUBWAY = list(X.TRANSIT_FEATURES)
 
-# Tree settings: forest of 120 trees, leaf >= 3, sqrt features; boosting of up to 180 rounds at rate 0.06
-# with leaves of >= 20 rows, stopping early on a seeded 10% of the training rows.
+# Tree settings: forest of 120 trees, leaf >= 3, sqrt features; boosting of 180 rounds at rate 0.06
+# over all training rows, with shallow trees and leaves of >= 20 rows.
 FOREST = {"num_trees": 120, "min_leaf": 3, "subset": "sqrt", "max_depth": 10, "seed": 42}
-BOOSTED = {"rounds": 180, "rate": 0.06, "max_depth": 5, "min_leaf": 20, "holdout": 0.1, "seed": 42}
+BOOSTED = {"rounds": 180, "rate": 0.06, "max_depth": 3, "min_leaf": 20, "seed": 42}
 
 
 def history_features(features: list[str]) -> list[str]:
-    """Lags, trailing statistics and the current counts: everything learned from the series itself."""
-    static = set(TEMPORAL) | set(GEO) | set(SUBWAY)
-    return [f for f in features if f not in static]
+    """Lags and trailing statistics; the counts of the current hour belong to no group but the full set."""
+    return [f for f in features if "_lag_" in f or "_rolling_" in f]
 
 
 class ModelJob(GraphJob):

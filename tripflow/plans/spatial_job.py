@@ -24,11 +24,11 @@ class SpatialJob:
         self.inputs = Inputs(spark, data_dir)
         self.grid_size = grid_size
         self.box = box
-        self.ws = workspace or Workspace.for_inputs(spark, "spatial", (data_dir, grid_size, box))
+        self.ws = workspace or Workspace.for_inputs(spark, "spatial", data_dir, grid_size, box)
 
     @cached_property
     def trips(self) -> DataFrame:
-        t = C.clean_trips(self.inputs.trips, self.box, "each", grid_size=self.grid_size)
+        t = C.clean_trips(self.inputs.trips.select(*C.RIDE_COLUMNS, *C.COORDINATES), self.box, "each", grid_size=self.grid_size)
         return self.ws.write(t.select(*C.CLEAN_COLUMNS, "start_in_box", "end_in_box"), "clean_trips_each_end")
 
     @cached_property
@@ -84,6 +84,11 @@ def parse_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_station_feed(Inputs(spark, data_dir).dock_feed)
 
 
+def station_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and empty docks observed at every dock in every hour, to hold dispatch risk against real stock."""
+    return S.hourly_availability(spark.read.parquet(f"{data_dir}/dock_status_history.parquet"))
+
+
 def parse_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed points of interest from the map replies."""
     return feeds.parse_pois(Inputs(spark, data_dir).poi_feed)

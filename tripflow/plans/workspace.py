@@ -7,7 +7,7 @@ from the raw scan.
 
 Within one Spark application, jobs over the same inputs and parameters share
 their run folder: a stage that is already written (its ``_SUCCESS`` marker
-exists) is read back instead of recomputed.  A job restarted after a failure
+exists) is read back instead of recomputed.  A job run again in the same application after a failure
 therefore resumes from its last finished stage.  Setting
 ``spark.tripflow.reuseStages`` to ``false`` gives every job a fresh folder.
 """
@@ -33,6 +33,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_state(spark: SparkSession, folder: str) -> tuple[int, int, int]:
+    """Number, total size and latest change of the files below ``folder``: newly landed data changes it."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    count = size = latest = 0
+    while files.hasNext():
+        f = files.next()
+        count, size, latest = count + 1, size + f.getLen(), max(latest, f.getModificationTime())
+    return count, size, latest
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, job: str, root: str | None = None, reuse: bool = False):
         self.spark = spark
@@ -41,11 +52,11 @@ class Workspace:
         self.reuse = reuse
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, job: str, key: tuple) -> "Workspace":
-        """The run folder shared by jobs of this application over the same inputs and parameters."""
+    def for_inputs(cls, spark: SparkSession, job: str, data_dir: str, *parameters) -> "Workspace":
+        """The run folder shared by jobs of this application over the same files and parameters."""
         if spark.conf.get(REUSE_CONF, "true").lower() != "true":
             return cls(spark, job)
-        slot = (spark.sparkContext.applicationId, job, key)
+        slot = (spark.sparkContext.applicationId, job, data_dir, input_state(spark, data_dir), parameters)
         if slot not in _SHARED_ROOTS:
             _SHARED_ROOTS[slot] = new_run_dir(spark, job)
         return cls(spark, job, _SHARED_ROOTS[slot], reuse=True)
@@ -64,6 +75,14 @@ class Workspace:
     def has(self, name: str) -> bool:
         return self.reuse and path_exists(self.spark, self.path(name))
 
+    def marked(self, name: str) -> bool:
+        """True when ``mark`` said that everything of ``name`` is saved."""
+        return self.has(f"{name}.complete")
+
+    def mark(self, name: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(f"{name}.complete"))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return the table read back."""
         if not self.done(name):

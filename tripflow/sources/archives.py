@@ -88,7 +88,8 @@ def scan_trip_archives(spark: SparkSession, archives: list[str], columns: list[s
                         out["source_file"] = member.rsplit("/", 1)[-1]
                         yield out
 
-    spread = pairs.repartition(F.col("archive"), F.col("member"))
+    pairs = pairs.persist()
+    spread = pairs.repartition(max(1, pairs.count()))  # a task per member; a number given is kept as it is
     return spread.mapInPandas(read, schema)
 
 

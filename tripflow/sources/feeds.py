@@ -50,7 +50,7 @@ def parse_weather(feed: DataFrame) -> DataFrame:
     """One row per valid hour with the six variables; the least fetch_id, then position, wins."""
     parsed = feed.select("fetch_id", F.from_json("payload", _WEATHER_JSON).alias("j"))
     h = F.col("j.hourly")
-    zipped = F.arrays_zip(h.getField("time").alias("time"), *[h.getField(v).alias(v) for v in WEATHER_VARIABLES])
+    zipped = F.arrays_zip(h.getField("time").alias("time"), *[F.coalesce(h.getField(v), F.array().cast("array<string>")).alias(v) for v in WEATHER_VARIABLES])
     rows = parsed.select("fetch_id", F.posexplode(zipped).alias("pos", "r"))
     rows = rows.select("fetch_id", "pos", parse_feed_hour(F.col("r.time")).alias("datetime"),
                        *[number(F.col(f"r.{v}")).alias(v) for v in WEATHER_VARIABLES])

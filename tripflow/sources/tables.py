@@ -7,6 +7,7 @@ fails loudly instead of silently changing downstream arithmetic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -81,9 +82,14 @@ def read_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, columns: list[str] | None = None) -> DataFrame:
-    """Headered CSV table read with a declared schema and projected to ``columns``."""
-    df = spark.read.option("header", "true").option("mode", "PERMISSIVE").schema(schema).csv(path)
-    return df.select(*columns) if columns else df
+    """Headered CSV table with the schema's columns, found by their names in the header, or those in ``columns``.
+
+    A column missing from the header and a value of another type are null.
+    """
+    df = spark.read.option("header", "true").csv(path)
+    there = {c.strip().lower(): c for c in df.columns}
+    fields = [f for f in schema.fields if not columns or f.name in columns]
+    return df.select(*[(F.col(f"`{there[f.name.lower()]}`") if f.name.lower() in there else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
