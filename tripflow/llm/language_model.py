@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tripflow.llm.rows import chunks, kept, keyed_texts, split_words, table
 
-#: Words whose counts every executor receives.
+#: Words whose counts every executor receives, at most.
 HEAD_WORDS = 100_000
 #: Draws from the general distribution that weigh as much as a document's own words so far.
 URN = 1_500.0
@@ -139,6 +139,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, HEAD_WORDS at most, cut where counts fall by a sixteenth of a doubling."""
+    step, total, least = F.floor(F.log2("n") * 16), 0, None
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):  # a thousand rows at most
+        total += r["count"]
+        if total > HEAD_WORDS:
+            break
+        least = r.step
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 def fitted_pieces(counts: DataFrame, pieces: list[tuple[bytes, float]]) -> list[tuple[bytes, float]]:
     """The pieces weighted by their expected uses in all words seen once, which are most like words not seen yet."""
     for _ in range(FITTING_ROUNDS):
@@ -176,7 +187,7 @@ def score_documents(docs: DataFrame, pieces: list[tuple[bytes, float]]) -> DataF
     counts = kept(word_counts(texts.where(~is_held_out(F.col("doc_id")))))
     total, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     new = max(1, once)  # tokens that stand for words not yet seen
-    head = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()]
+    head = [(bytes(r.word), r.n) for r in frequent_words(counts).collect()]
     shared = docs.sparkSession.sparkContext.broadcast((head, fitted_pieces(counts, pieces)))
     spread = np.log10(total + 0.5 * (distinct + 1))
 

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from tripflow.llm.components import components
 from tripflow.llm.rows import chunks, kept, keyed_texts, split_words, table
 
-#: Fingerprints from which the upper tree is grown, at most.
+#: Fingerprints from which the upper tree is grown, about.
 TREE_SAMPLE = 100_000
 #: Fingerprints that a shard is meant to hold, and below which all pairs of a branch are compared.
 SHARD_ROWS, LEAF_ROWS = 20_000, 600
@@ -115,7 +115,7 @@ def near_links(points: np.ndarray, radius: int) -> Iterator[np.ndarray]:
 def link_fingerprints(bits: DataFrame, radius: int) -> DataFrame:
     """Links between distinct fingerprints (column bits) that leave the components of all pairs within the radius."""
     n = bits.count()
-    sample = bits if n <= TREE_SAMPLE else bits.orderBy(F.xxhash64("bits")).limit(TREE_SAMPLE)
+    sample = bits.where(F.pmod(F.xxhash64("bits"), F.lit(1 << 40)) < int(min(1.0, TREE_SAMPLE / max(n, 1)) * (1 << 40)))
     points = np.sort(np.array([r[0] for r in sample.collect()], np.int64)).view(np.uint64)
     points = np.random.default_rng(7).permutation(points)
     tree = grow(points, radius, max(8, SHARD_ROWS * len(points) / max(n, 1)))
