@@ -54,7 +54,7 @@ def test_standardised_training_features_have_zero_mean(job):
 
 
 def test_model_comparison_ranks_by_rmse(job):
-    ranked = job.comparison.orderBy("rank").collect()
+    ranked = job.comparison().orderBy("rank").collect()
     assert {r.model for r in ranked} == {"ridge", "random_forest", "boosted_trees", "last_hour",
                                          "same_hour_yesterday"}
     rmse = [r.RMSE for r in ranked]

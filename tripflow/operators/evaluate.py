@@ -60,12 +60,6 @@ def model_gain(metrics: DataFrame, model: str) -> DataFrame:
                          F.lit(tied).alias("best_or_tied"))
 
 
-def equal_bins(x, lo, hi, n: int):
-    """floor((x - lo) / (hi - lo) * n) with hi folded into bin n-1; a zero range is bin 0."""
-    raw = F.floor((x - lo) / (hi - lo) * n)
-    return F.when(F.lit(hi) == F.lit(lo), F.lit(0)).otherwise(F.least(raw, F.lit(n - 1))).cast("int")
-
-
 def prediction_density(pred: DataFrame, bins: int = 55, lo_q: float = 0.01, hi_q: float = 0.99,
                        truth: str = "y_true_net_flow", guess: str = "y_pred_net_flow") -> DataFrame:
     """Counts of (actual bin, predicted bin) inside the joint central range."""
@@ -104,17 +98,14 @@ def ablation_verdict(ablation: DataFrame, margin: float = 0.25) -> DataFrame:
                        F.coalesce(gap > margin, F.lit(False)).alias("keep"))
 
 
-METRICS_SCHEMA = "model string, MAE double, RMSE double, R2 double, MAPE double, sMAPE double, notes string"
-
+def store_metrics(metrics: DataFrame, path: str) -> DataFrame:
+    """Add scores to the metrics table at ``path`` and return the newest scores of every model in it.
 
-def read_metrics(spark, path: str) -> DataFrame:
-    """The stored metrics table at ``path``, or an empty one when nothing is stored yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # a path that does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], METRICS_SCHEMA)
+    Rows are only appended, so a job cut short loses nothing stored before.
+    """
+    metrics.select("model", *METRICS, F.current_timestamp().alias("stored_at")).write.mode("append").parquet(path)
+    newest = metrics.sparkSession.read.parquet(path).groupBy("model").agg(F.max_by(F.struct(*METRICS), "stored_at").alias("m"))
+    return newest.select("model", "m.*")
 
 
 def upsert_metrics(existing: DataFrame, new: DataFrame) -> DataFrame:
@@ -135,40 +126,40 @@ def rank_models(metrics: DataFrame) -> DataFrame:
     return ranked.select("model", *METRICS, "rank", (F.col("rank") == 1).alias("best"))
 
 
+def shuffled_features(rows: DataFrame, keys: list[str], features: list[str], repeats: int, seed: int,
+                      rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Each row ``repeats`` times, with the features of another row as the struct ``donor``.
+
+    The donor is the next row in a random order of all rows, the first after the last, so every row gives its features
+    once per repeat.  The order is cut into ranges of about ``rows_per_bucket`` rows, which only spreads the work.
+    """
+    bits = max(0, (rows.count() // rows_per_bucket).bit_length())
+    copies = rows.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    copies = copies.withColumn("_order", F.shiftrightunsigned(F.xxhash64(*keys, "rep", F.lit(seed)), 1))
+    copies = copies.withColumn("_range", F.shiftright("_order", 63 - bits)).withColumn("_own", F.struct(*features))
+    order = ["_order", *keys]
+    firsts = copies.groupBy("rep", "_range").agg(F.min_by("_own", F.struct(*order)).alias("_first"))
+    along = Window.partitionBy("rep").orderBy("_range")  # a row for each range
+    every = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after = firsts.select("rep", "_range", F.coalesce(F.lead("_first").over(along), F.first("_first").over(every)).alias("_after"))
+    following = F.lead("_own").over(Window.partitionBy("rep", "_range").orderBy(*order))
+    return (copies.withColumn("_next", following).join(after, ["rep", "_range"])
+            .withColumn("donor", F.coalesce("_next", "_after")).drop("_order", "_range", "_own", "_next", "_after"))
+
+
 def permutation_increase(model, test: DataFrame, features: list[str], label: str, repeats: int = 5,
-                         seed: int = 42, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Mean test RMSE increase when each feature is permuted across the test rows, ``repeats`` times.
-
-    Every (feature, repeat) pair gets its own seeded permutation: rows are
-    spread over buckets of at most ``rows_per_bucket`` rows by a hash of
-    their key, and inside a bucket the i-th row in key order takes the
-    feature value of the i-th row in an order given by a seeded hash.  All
-    permuted copies are scored by one ``transform`` and reduced by one
-    aggregate, so no group ever exceeds a bucket and no row leaves Spark.
+                         seed: int = 42, keys: tuple[str, ...] = ("datetime", "grid_id")) -> DataFrame:
+    """Mean test RMSE increase when each feature is permuted across all test rows, ``repeats`` times.
+
+    The features of one repeat share a permutation, so only ``repeats`` copies of the test rows are shuffled; the copy
+    for each feature is made just before the model scores it.
     """
-    keys = ["datetime", "grid_id"]
-    n = test.count()
-    buckets = max(1, -(-n // rows_per_bucket))
     base = test.select(*keys, *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double"))
-    base = base.withColumn("_bucket", F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(buckets)))
-    runs = F.array(*[F.struct(F.lit(i).alias("fi"), F.lit(r).alias("rep"))
-                     for i in range(len(features)) for r in range(repeats)])
-    copies = base.withColumn("_run", F.explode(runs)).select("*", "_run.fi", "_run.rep").drop("_run")
-    part = ["fi", "rep", "_bucket"]
-    in_order = F.row_number().over(Window.partitionBy(*part).orderBy(*keys))
-    shuffled = F.row_number().over(Window.partitionBy(*part).orderBy(
-        F.xxhash64(*keys, F.col("fi"), F.col("rep"), F.lit(seed)), *keys))
-    value = F.element_at(F.array(*[F.col(f) for f in features]), F.col("fi") + 1)
-    donors = copies.select(*part, shuffled.alias("_slot"), value.alias("_value"))
-    takers = copies.withColumn("_slot", in_order)
-    permuted = takers.join(donors, [*part, "_slot"])
-    for i, f in enumerate(features):
-        permuted = permuted.withColumn(f, F.when(F.col("fi") == i, F.col("_value")).otherwise(F.col(f)))
-    scored = model.transform(permuted.select("fi", "rep", *features, label))
-    rmse = (scored.groupBy("fi", "rep")
-                  .agg(F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2)).alias("rmse")))
-    base_rmse = model.transform(base.select(*features, label)).agg(
-        F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2))).first()[0]
-    names = test.sparkSession.createDataFrame([(i, f) for i, f in enumerate(features)], "fi int, feature string")
-    inc = rmse.groupBy("fi").agg(F.avg(F.col("rmse") - F.lit(base_rmse)).alias("importance"))
-    return inc.join(F.broadcast(names), "fi").select("feature", "importance")
+    copies = shuffled_features(base, list(keys), features, repeats, seed).withColumn(
+        "feature", F.explode(F.array(*map(F.lit, features))))
+    permuted = copies.select("feature", "rep", label, *[
+        F.when(F.col("feature") == f, F.col("donor")[f]).otherwise(F.col(f)).alias(f) for f in features])
+    rmse = F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2))
+    before = model.transform(base).agg(rmse).first()[0]
+    return (model.transform(permuted).groupBy("feature", "rep").agg(rmse.alias("rmse"))
+            .groupBy("feature").agg(F.avg(F.col("rmse") - F.lit(before)).alias("importance")))

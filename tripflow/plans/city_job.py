@@ -278,51 +278,39 @@ def city_scene_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 NETWORK_LAYERS = (96, 48, 1)
 
 
-def seeded_network(n_inputs: int, layers=NETWORK_LAYERS, seed: int = 42) -> list[tuple[list, list]]:
-    """He-initialised weights and zero biases of a dense ReLU network, reproducible from ``seed``."""
-    import numpy as np
-    rng = np.random.default_rng(seed)
-    out, fan_in = [], n_inputs
-    for width in layers:
-        w = rng.normal(0.0, (2.0 / fan_in) ** 0.5, size=(fan_in, width))
-        out.append((w.tolist(), [0.0] * width))
-        fan_in = width
-    return out
+def network_rows(job: CityJob) -> tuple[DataFrame, list[str]]:
+    """The city table with its split, features replaced by their z-scores over training hours, and the features."""
+    from tripflow.operators import forecast as M
+    d, feats = M.time_split(job.dataset, (0.8,)), city_features(job.dataset)
+    return M.standardize_columns(d, M.train_stats(d, feats, F.col("split") == "train")), feats
 
 
-def score_network(spark: SparkSession, data_dir: str, weights: list[tuple[list, list]] | None = None) -> DataFrame:
-    """Batch inference of a dense ReLU network (96, 48, 1) over the standardised city features.
+def network_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the dense network (96, 48, 1) trained on the first 80% of hours, a row per layer and unit.
 
-    ``weights`` is one ``(matrix, bias)`` pair per layer, the matrix of shape
-    inputs x outputs; without it a seeded set is used.  Features are
-    z-scored with the statistics of the first 80% of hours.  The weights
-    travel to the executors once and each Arrow batch is scored with two
-    matrix products.
+    The last 15% of those hours decide when training stops.  The losses of each round are written beside the weights.
     """
-    import numpy as np
-    from pyspark.sql.types import DoubleType, StructField, StructType, TimestampNTZType
     from tripflow.operators import forecast as M
+    from tripflow.operators import network as N
     job = CityJob(spark, data_dir)
-    d = M.time_split(job.dataset, (0.8,))
-    feats = city_features(job.dataset)
-    stats = M.train_stats(d, feats, F.col("split") == "train")
-    z = M.standardize_columns(d.select("datetime", CITY_LABEL, *feats), stats)
-    layers = weights or seeded_network(len(feats))
-    mats = [(np.asarray(w, dtype=float), np.asarray(b, dtype=float)) for w, b in layers]
-    shared = spark.sparkContext.broadcast(mats)
-    schema = StructType([StructField("datetime", TimestampNTZType()), StructField("y_true", DoubleType()),
-                         StructField("y_pred", DoubleType())])
-
-    def forward(batches):
-        import pandas as pd
-        params = shared.value
-        for b in batches:
-            h = b[feats].to_numpy(dtype=float)
-            for i, (w, bias) in enumerate(params):
-                h = h @ w + bias
-                if i < len(params) - 1:
-                    h = np.maximum(h, 0.0)
-            yield pd.DataFrame({"datetime": b["datetime"], "y_true": b[CITY_LABEL].astype(float),
-                                "y_pred": h[:, 0]})
-
-    return z.mapInPandas(forward, schema)
+    if not job.ws.done("network_weights"):
+        rows, feats = network_rows(job)
+        train = rows.filter(F.col("split") == "train")
+        part = M.split_label(M.split_cutoffs(train, (0.85,)), names=("fit", "validation"))
+        layers, losses = N.fit_network(train.withColumn("held_out", part == "validation"), feats, CITY_LABEL, "held_out",
+                                       "datetime", NETWORK_LAYERS)
+        job.ws.write(spark.createDataFrame(losses, "round int, train_loss double, validation_loss double"), "network_losses")
+        return job.ws.write(N.weights_table(spark, layers), "network_weights")
+    return spark.read.parquet(job.ws.path("network_weights"))
+
+
+def score_network(spark: SparkSession, data_dir: str, weights: DataFrame | None = None) -> DataFrame:
+    """Next-hour rentals of every hour by the dense network whose weights table is given, else a newly trained one.
+
+    Forecasts are floored at 0.
+    """
+    from tripflow.operators import network as N
+    rows, feats = network_rows(CityJob(spark, data_dir))
+    layers = N.read_layers(weights if weights is not None else network_weights(spark, data_dir))
+    return N.predict(rows, feats, layers, "datetime", CITY_LABEL).select(
+        "datetime", F.col(CITY_LABEL).cast("double").alias("y_true"), F.greatest("prediction", F.lit(0.0)).alias("y_pred"))

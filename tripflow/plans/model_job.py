@@ -118,13 +118,9 @@ class ModelJob(GraphJob):
             out = out.unionByName(p)
         return self.ws.write(out, "test_predictions")
 
-    @cached_property
-    def comparison(self) -> DataFrame:
-        metrics = E.regression_metrics(self.test_predictions)
-        stored = self.ws.path("metrics")
-        merged = E.upsert_metrics(E.read_metrics(self.spark, stored), metrics)
-        merged = self.ws.write(merged, "metrics_merged")
-        return E.rank_models(merged)
+    def comparison(self, metrics_path: str | None = None) -> DataFrame:
+        """Every model of the metrics table, ranked, after the scores of this job's baselines are stored in it."""
+        return E.rank_models(E.store_metrics(E.regression_metrics(self.test_predictions), metrics_path or self.ws.path("metrics")))
 
 
 def predictions_of(job: ModelJob, which: str) -> DataFrame:
@@ -162,9 +158,12 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions_of(ModelJob(spark, data_dir), "boosted_trees")
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of ridge, forest, boosted trees and both persistence forecasts, ranked by RMSE."""
-    return ModelJob(spark, data_dir).comparison
+def compare_models(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:
+    """Test metrics of ridge, forest, boosted trees and both persistence forecasts, ranked by RMSE.
+
+    With ``metrics_path``, a table that outlives the run, models stored there earlier are ranked too.
+    """
+    return ModelJob(spark, data_dir).comparison(metrics_path)
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
