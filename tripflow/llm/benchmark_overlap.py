@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripflow.llm.rows import chunks, keyed_texts, table
+from tripflow.llm.spans import alike_spans
 
 #: Words of a window that count (1) and that may differ (0).
 MASKS = ("111111", "1101100101", "1110010011", "10110011001")
@@ -79,12 +80,8 @@ class Passages:
             passage = self.words[self.start[item]: self.start[item + 1]]
             low, high = max(0, shift), min(len(words), shift + len(passage))
             same = words[low:high] == passage[low - shift: high - shift]
-            gain = np.concatenate([[0], np.cumsum(np.where(same, 1, -MISMATCH))])
-            end = int((gain - np.minimum.accumulate(gain)).argmax())
-            begin = int(gain[:end + 1].argmin())
-            equal = int(same[begin:end].sum())
-            if equal >= min(MIN_WORDS, len(passage)) and equal >= MIN_SHARE * (end - begin):
-                yield item, low + begin, low + end, equal
+            for begin, end in alike_spans(same, 1, min(MIN_WORDS, len(passage)), MIN_SHARE, MISMATCH):
+                yield item, low + begin, low + end, int(same[begin:end].sum())
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
