@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ KNOWN = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+#: Full texts of further licences, each in a file named after it.
+TEXTS = Path(__file__).parent / "license_texts"
+#: Headings that copies of a text without one often have.
+TITLES = {"BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License"), "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License")}
+#: What ends the terms of some; instructions for use follow, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: Spellings that count as the same word, the second standing for both.
 SPELLINGS = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"), ("creative commons", "cc"), ("https:", "http:")]
 
@@ -51,8 +59,11 @@ def canonical_lines(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """license, text of each known licence and notice."""
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """license, text of each known licence and notice; a licence with instructions for use also without them."""
+    full = [(f.stem, f.read_text("utf-8")) for f in sorted(TEXTS.glob("*.txt"))]
+    terms = [(name, text[:text.index(END_OF_TERMS)] + end) for name, text in full if END_OF_TERMS in text for end in ("", END_OF_TERMS)]
+    titled = [(name, f"{title}\n{text}") for name, text in full for title in TITLES.get(name, ())]
+    return spark.createDataFrame([*KNOWN, *full, *terms, *titled], "license string, text string")
 
 
 def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
