@@ -46,7 +46,7 @@ def failure_counts(ids: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
     ids = ids.withColumn("failed", F.lit(""))
     for name, relation in failing.items():
         removed = ids.join(relation, "doc_id", "left_semi").withColumn("failed", F.concat("failed", F.lit(name)))
-        ids = removed.unionAll(ids.join(relation, "doc_id", "left_anti"))
+        ids = kept(removed.unionAll(ids.join(relation, "doc_id", "left_anti")))  # else both joins would repeat all earlier ones
     return ids.groupBy("part", "failed").agg(F.count("*").alias("docs"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"))
 
 
@@ -84,7 +84,7 @@ def filter_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("source", F.lit("")).alias("part")).where("doc_id is not null")
     marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*[
         F.coalesce(F.max((F.col(c) == 1).cast("int")), F.lit(0)).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))])
-    ids = rows.select("doc_id", "part").join(marks, "doc_id", "left").fillna(0, ["good", "toxic"])
+    ids = kept(rows.select("doc_id", "part").join(marks, "doc_id", "left").fillna(0, ["good", "toxic"]))
     failing = failing_ids(rows.select("doc_id", "text"))
     return order_figures(kept(failure_counts(ids, failing)), "".join(failing))
 
