@@ -78,6 +78,7 @@ def test_stored_metrics_are_replaced_by_model(spark, tmp_path):
     E.store_metrics(scores(("a", 5.0), ("b", 3.0)), path)
     ranked = E.rank_models(E.store_metrics(scores(("a", 2.0), ("c", 4.0)), path)).orderBy("rank").collect()
     assert [(r.model, r.RMSE, r.best) for r in ranked] == [("a", 2.0, True), ("b", 3.0, False), ("c", 4.0, False)]
+    assert E.read_metrics(spark, path).count() == 3
 
 
 def test_dispatch_list_ranks_each_side_and_leaves_out_calm_cells(spark):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripflow.sources.tables import versions, write_table
+
 METRICS = ["MAE", "RMSE", "R2", "MAPE", "sMAPE"]
 
 
@@ -34,11 +36,6 @@ def metrics_long(metrics: DataFrame, by=("model",)) -> DataFrame:
         *by, "metric", F.col("value").cast("double").alias("value"))
 
 
-def residuals(pred: DataFrame) -> DataFrame:
-    return (pred.withColumn("error", F.col("y_pred_net_flow") - F.col("y_true_net_flow"))
-                .withColumn("abs_error", F.abs(F.col("error"))))
-
-
 def error_breakdown(pred: DataFrame) -> DataFrame:
     """Per model, weekday (Monday 0) and hour of the target time; weekday null rows cover all weekdays."""
     d = pred.withColumn("hour", F.hour("datetime")).withColumn("weekday", F.weekday("datetime"))
@@ -99,13 +96,23 @@ def ablation_verdict(ablation: DataFrame, margin: float = 0.25) -> DataFrame:
 
 
 def store_metrics(metrics: DataFrame, path: str) -> DataFrame:
-    """Add scores to the metrics table at ``path`` and return the newest scores of every model in it.
+    """Replace the rows of the same models in the metrics table at ``path`` and return the whole table.
 
-    Rows are only appended, so a job cut short loses nothing stored before.
+    Each call writes a new version beside the earlier ones, which stay as they are, so that a job cut short loses nothing
+    and readers never see half a table.
     """
-    metrics.select("model", *METRICS, F.current_timestamp().alias("stored_at")).write.mode("append").parquet(path)
-    newest = metrics.sparkSession.read.parquet(path).groupBy("model").agg(F.max_by(F.struct(*METRICS), "stored_at").alias("m"))
-    return newest.select("model", "m.*")
+    spark = metrics.sparkSession
+    _, newest = versions(spark, path)
+    merged = metrics.select("model", *METRICS)
+    if newest:
+        merged = merged.unionByName(read_metrics(spark, path).join(merged.select("model"), "model", "left_anti"))
+    write_table(merged.coalesce(1), f"{path}/version={versions(spark, path)[0] + 1}")
+    return read_metrics(spark, path)
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the metrics table at ``path``: one row per model."""
+    return spark.read.parquet(f"{path}/version={versions(spark, path)[1]}").select("model", *METRICS)
 
 
 def upsert_metrics(existing: DataFrame, new: DataFrame) -> DataFrame:

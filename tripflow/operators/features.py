@@ -30,14 +30,12 @@ GRAPH_ROLLING = {"pickup_count": (3, 24, 168), "dropoff_count": (24,), "net_flow
 SPATIAL_LAGS = {"pickup_count": (1, 2, 3, 24, 168), "dropoff_count": (1, 2, 3, 24, 168), "net_flow": (1, 2, 3, 24, 168)}
 SPATIAL_ROLLING = {"net_flow": (3, 6, 24)}
 
-# The 30 node features of the graph model, in tensor order.
+FLOWS = ("pickup", "dropoff", "net_flow")
+# The 30 node features of the graph model, in tensor order: counts, calendar, history, transit.
 NODE_FEATURES = [
-    "pickup_count", "dropoff_count", "net_flow", "pickup_member_count", "pickup_casual_count",
-    "pickup_electric_count", "pickup_classic_count", "hour_sin", "hour_cos", "weekday_sin", "weekday_cos",
-    "is_weekend", "is_rush_hour", "pickup_lag_1", "pickup_lag_24", "pickup_lag_168", "dropoff_lag_1",
-    "dropoff_lag_24", "dropoff_lag_168", "net_flow_lag_1", "net_flow_lag_24", "net_flow_lag_168",
-    "pickup_rolling_mean_24", "dropoff_rolling_mean_24", "net_flow_rolling_mean_24", "net_flow_rolling_std_24",
-    "nearest_subway_distance", "subway_count_500m", "subway_count_1000m", "transit_congestion_index",
+    *(c for c in PANEL_COLUMNS if c.endswith("_count") or c == "net_flow"), *CALENDAR[-2:], *CYCLIC,
+    *(f"{flow}_lag_{k}" for flow in FLOWS for k in (1, 24, 168)), *(f"{flow}_rolling_mean_24" for flow in FLOWS),
+    "net_flow_rolling_std_24", *TRANSIT_FEATURES,
 ]
 
 REGIONAL_COLUMNS = (PANEL_COLUMNS + TRANSIT_FEATURES + CALENDAR + CYCLIC

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.geo import grid_id
+
 # Risk classes and the action suggested for each.
 ACTIONS = {"shortage_risk": "add_bikes", "overflow_risk": "remove_bikes", "balanced": "no_action"}
 CONGESTION_LABEL = "overflow_congestion_risk"
@@ -32,7 +34,9 @@ def action_for(risk_type: Column) -> Column:
 
 
 def classify_risk(pred: DataFrame, threshold: float, neutral: str = "balanced") -> DataFrame:
-    """Strictly below -t is shortage, strictly above t overflow, else ``neutral``."""
+    """Strictly below -t is shortage, strictly above t overflow, else ``neutral``; without a threshold no row is classified."""
+    if threshold is None:
+        pred, threshold = pred.where("false"), 0.0
     p = F.col("y_pred_net_flow")
     rt = F.when(p < -threshold, "shortage_risk").when(p > threshold, "overflow_risk").otherwise(neutral)
     return pred.select("datetime", "grid_id", p.alias("predicted_net_flow"), rt.alias("risk_type")).withColumn(
@@ -137,3 +141,21 @@ def risk_highlights(dispatch: DataFrame, congestion: DataFrame, n: int = 8) -> D
     cong = cong.select(F.lit("congestion").alias("kind"), "rank", "datetime", "grid_id", "predicted_net_flow",
                        F.col("congestion_score").alias("score"))
     return short.unionByName(cong)
+
+
+def risk_against_stock(classified: DataFrame, availability: DataFrame, docks: DataFrame, grid_size: float = 0.01) -> DataFrame:
+    """Hold each predicted risk against the docks of its cell that ran empty or full in that hour.
+
+    ``availability`` has the stock of each dock and hour, ``docks`` station_id, lat and lng.  Docks out of service (no bikes
+    and no empty docks) and unknown ones are left out, and so are predictions without any observed dock.  A shortage is
+    confirmed by an empty dock, an overflow by a full one, and a balanced hour by neither.
+    """
+    placed = docks.select("station_id", grid_id("lat", "lng", grid_size).alias("grid_id")).where("grid_id is not null").distinct()
+    working = availability.where("not (bikes = 0 and empty_docks = 0)")
+    stock = working.join(placed, "station_id").groupBy("datetime", "grid_id").agg(
+        F.count("*").alias("docks"), F.sum("bikes").alias("bikes"), F.sum("empty_docks").alias("empty_docks"),
+        F.count_if(F.col("min_bikes") == 0).alias("docks_run_empty"), F.count_if(F.col("min_empty_docks") == 0).alias("docks_run_full"))
+    empty, full, risk = F.col("docks_run_empty") > 0, F.col("docks_run_full") > 0, F.col("risk_type")
+    confirmed = F.when(risk == "shortage_risk", empty).when(risk == "overflow_risk", full).otherwise(~empty & ~full)
+    return classified.join(stock, ["datetime", "grid_id"]).select(
+        "datetime", "grid_id", "predicted_net_flow", "risk_type", "docks", "bikes", "empty_docks", "docks_run_empty", "docks_run_full", confirmed.alias("confirmed"))

@@ -272,7 +272,7 @@ def scene_errors(predictions: DataFrame, classes: DataFrame) -> DataFrame:
 
 def city_scene_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the city forecasts can be trusted in rush hour and off-peak, with and without rain."""
-    return scene_errors(city_forecast(spark, data_dir), CityJob(spark, data_dir).classes())
+    return scene_errors(city_forecast(spark, data_dir), CityJob(spark, data_dir).classes)
 
 
 NETWORK_LAYERS = (96, 48, 1)

@@ -19,6 +19,8 @@ from pyspark.storagelevel import StorageLevel
 from tripflow.operators import evaluate as E
 from tripflow.operators import features as X
 from tripflow.operators import forecast as M
+from tripflow.operators import graph as G
+from tripflow.operators.windows import next_value, series_window
 from tripflow.plans.graph_job import GraphJob
 
 LABEL = "net_flow_next_hour"
@@ -119,8 +121,13 @@ class ModelJob(GraphJob):
         return self.ws.write(out, "test_predictions")
 
     def comparison(self, metrics_path: str | None = None) -> DataFrame:
-        """Every model of the metrics table, ranked, after the scores of this job's baselines are stored in it."""
-        return E.rank_models(E.store_metrics(E.regression_metrics(self.test_predictions), metrics_path or self.ws.path("metrics")))
+        """This job's baselines ranked, after their scores replaced earlier ones in the metrics table.
+
+        With ``metrics_path`` all models of that table are ranked.
+        """
+        scores = E.regression_metrics(self.test_predictions)
+        stored = E.store_metrics(scores, metrics_path or self.ws.path("metrics"))
+        return E.rank_models(stored if metrics_path else stored.join(scores.select("model"), "model", "left_semi"))
 
 
 def predictions_of(job: ModelJob, which: str) -> DataFrame:
@@ -257,16 +264,27 @@ def ablation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- graph forecast
 
 LOOKBACK = 24
-# Position of net_flow among the node features of the lookback tensor.
-NET_FLOW_SLOT = X.NODE_FEATURES.index("net_flow")
+#: Name of the saved scaling values of the graph forecast.
+SCALE = "graph_scale"
 GRAPH_BOOSTING = {"rounds": 120, "rate": 0.1, "max_depth": 4, "min_leaf": 50, "seed": 42}
 
 
+def with_scale(rows: DataFrame, scale: DataFrame) -> DataFrame:
+    return rows.join(scale, "grid_id", "left").fillna({"cell_mean": 0.0, "cell_std": 1.0})
+
+
+def graph_predictions(model, rows: DataFrame) -> DataFrame:
+    """Forecasts of scaled rows, the scaling undone, stamped at the target hour."""
+    change = F.col("prediction") * F.col("cell_std") + F.col("cell_mean")
+    return model.transform(rows).select(F.lit("graph").alias("model"), (F.col("feature_hour") + F.expr("INTERVAL 1 HOUR")).alias("datetime"), "grid_id",
+                                        F.col("label").alias("y_true_net_flow"), (F.col("baseline") + change).alias("y_pred_net_flow"))
+
+
 class GraphForecast:
     """Next-hour net flow from a cell's own and its neighbours' recent history.
 
-    The learning table is built with joins and windows only: the node
-    lookback tensor gives the cell's last 24 hours, graph propagation of
+    The learning table is built with joins and windows only: lags give
+    the cell's last 24 hours, graph propagation of
     each hour's net flow over the normalised adjacency gives the one- and
     two-hop neighbourhood signal (now, one hour and a day ago), and the
     per-cell residual target is the label.  Boosted trees learn the
@@ -278,36 +296,39 @@ class GraphForecast:
         self.job = job
 
     @cached_property
-    def table(self) -> DataFrame:
-        job = self.job
-        from tripflow.operators.windows import lookback_sequences, series_window
-        from tripflow.operators import graph as G
-        nodes = X.node_features(job.panel, job.cell_features)
-        seq = lookback_sequences(nodes, X.NODE_FEATURES, LOOKBACK)
-        own = [F.col("features")[i][NET_FLOW_SLOT].alias(f"own_net_flow_{LOOKBACK - 1 - i}") for i in range(LOOKBACK)]
-        now = [F.col("features")[LOOKBACK - 1][j].alias(f"node_{name}") for j, name in enumerate(X.NODE_FEATURES)
-               if name != "net_flow"]
-        feat_hour = (F.col("datetime") - F.expr("INTERVAL 1 HOUR")).alias("feature_hour")
-        rows = seq.select(feat_hour, "grid_id", "label", "baseline", *own, *now)
+    def rows(self) -> DataFrame:
+        """Features of every hour with a full lookback, also of the last one, whose label isn't known yet (written)."""
+        job, w = self.job, series_window(["grid_id"])
+        flow = F.col("net_flow").cast("double")
+        own = [F.lag(flow, k).over(w).alias(f"own_net_flow_{k}") for k in range(LOOKBACK)]
+        now = [F.col(f).cast("double").alias(f"node_{f}") for f in X.NODE_FEATURES if f != "net_flow"]
+        rows = X.node_features(job.panel, job.cell_features).select(
+            F.col("datetime").alias("feature_hour"), "grid_id", next_value("net_flow", w).alias("label"), flow.alias("baseline"), *own, *now)
         hops = G.graph_propagate(job.panel, job.norm, "net_flow", 2, job.top_n)
-        w = series_window(["grid_id"])
         hop_cols = []
         for h in ("net_flow_hop1", "net_flow_hop2"):
             hop_cols += [F.col(h), F.lag(h, 1).over(w).alias(f"{h}_lag_1"), F.lag(h, 23).over(w).alias(f"{h}_lag_23")]
         hops = hops.select(F.col("datetime").alias("feature_hour"), "grid_id", *hop_cols).fillna(0.0)
-        stats = M.residual_target(job.split, F.col("split") == "train").select("grid_id", "cell_mean", "cell_std")
-        stats = stats.dropDuplicates(["grid_id"])
-        t = (rows.join(hops, ["feature_hour", "grid_id"], "left")
-                 .join(F.broadcast(stats) if job.top_n <= 5_000 else stats, "grid_id", "left")
-                 .fillna({"cell_mean": 0.0, "cell_std": 1.0}))
-        t = t.withColumn("split", M.split_label(job.cutoffs, "feature_hour"))
+        full = F.col(f"own_net_flow_{LOOKBACK - 1}").isNotNull()
+        return job.ws.write(rows.where(full).join(hops, ["feature_hour", "grid_id"], "left"), "graph_learning_rows")
+
+    @cached_property
+    def scale(self) -> DataFrame:
+        """Mean and deviation of each cell's hourly change over training rows, saved beside the model."""
+        stats = M.residual_target(self.job.split, F.col("split") == "train")
+        return self.job.ws.write(stats.select("grid_id", "cell_mean", "cell_std").distinct(), f"models/{SCALE}")
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """Rows with their label, scaled per cell, and their split."""
+        t = with_scale(self.rows.where(F.col("label").isNotNull()), self.scale)
+        t = t.withColumn("split", M.split_label(self.job.cutoffs, "feature_hour"))
         t = t.withColumn("target_z", (F.col("label") - F.col("baseline") - F.col("cell_mean")) / F.col("cell_std"))
-        return job.ws.write(t, "graph_learning_table").persist(StorageLevel.MEMORY_AND_DISK)
+        return t.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def inputs(self) -> list[str]:
-        skip = {"feature_hour", "grid_id", "label", "baseline", "cell_mean", "cell_std", "split", "target_z"}
-        return [c for c in self.table.columns if c not in skip]
+        return [c for c in self.rows.columns if c not in ("feature_hour", "grid_id", "label", "baseline")]
 
     @cached_property
     def model(self):
@@ -336,13 +357,7 @@ class GraphForecast:
     def predictions(self) -> DataFrame:
         """Test predictions, the inverse of the residual target, stamped at the target hour (written)."""
         _ = self.losses
-        test = self.table.filter(F.col("split") == "test")
-        out = self.model.transform(test.select("feature_hour", "grid_id", "label", "baseline", "cell_mean",
-                                               "cell_std", *self.inputs))
-        pred = F.col("prediction") * F.col("cell_std") + F.col("cell_mean") + F.col("baseline")
-        rows = out.select(F.lit("graph").alias("model"),
-                          (F.col("feature_hour") + F.expr("INTERVAL 1 HOUR")).alias("datetime"), "grid_id",
-                          F.col("label").alias("y_true_net_flow"), pred.alias("y_pred_net_flow"))
+        rows = graph_predictions(self.model, self.table.filter(F.col("split") == "test"))
         rows = (rows.withColumn("error", F.col("y_pred_net_flow") - F.col("y_true_net_flow"))
                     .withColumn("abs_error", F.abs(F.col("error"))))
         return self.job.ws.write(rows, "graph_predictions")

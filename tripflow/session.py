@@ -40,6 +40,11 @@ def build_session(master: str | None = None, app_name: str = "tripflow",
     return builder.getOrCreate()
 
 
+def one_thread_per_task(spark: SparkSession) -> None:
+    """Keep NumPy in Python workers started from now on to one thread each: tasks already use all cores."""
+    spark.sparkContext.environment.setdefault("OMP_NUM_THREADS", "1")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Folder for stage tables and checkpoints shared by all executors.
 

@@ -108,3 +108,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if fmt == "csv":
         reader = reader.option("header", "true").schema(df.schema)
     return reader.load(path)
+
+
+def versions(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The highest number among the folders ``version=N`` below ``path``, and the highest completely written one; 0 if none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return 0, 0
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    numbers = [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    done = [n for n in numbers if files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version={n}/_SUCCESS"))]
+    return max(numbers, default=0), max(done, default=0)
