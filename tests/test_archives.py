@@ -5,7 +5,7 @@ import zipfile
 
 import pytest
 
-from tripflow.sources.archives import scan_trip_archives, select_months
+from tripflow.sources.archives import land_trips, scan_trip_archives, select_months
 
 
 def test_reads_every_csv_member_by_header(spark):
@@ -38,3 +38,12 @@ def test_month_selection_uses_the_member_name(spark):
     assert sorted(r.month for r in select_months(df, last_n=2).collect()) == ["202503", "202503", "202504"]
     assert [r.ride_id for r in select_months(df, ["202501"]).collect()] == ["r0"]
     assert select_months(df).count() == 5
+
+
+def test_months_of_a_landed_table_prune_its_partitions(spark, tmp_path):
+    rows = spark.createDataFrame([(f"r{m}", f"20250{m}-tripdata_1.csv") for m in range(1, 6)], "ride_id string, source_file string")
+    landed = land_trips(rows, f"{tmp_path}/trips")
+    picked = select_months(landed, last_n=2)
+    assert sorted(r.ride_id for r in picked.collect()) == ["r4", "r5"]
+    scan = next(line for line in picked._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    assert "month" in scan.split("PartitionFilters: [")[1].split("]")[0]

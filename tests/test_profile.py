@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tripflow.operators import profile as P
+from tripflow.operators.quantiles import exact_quantiles
 
 
 def frame(spark, values, groups=None):
@@ -70,3 +71,17 @@ def test_cross_cell_correlation_ranks_by_magnitude(spark):
     assert [r.feature for r in got] == ["down", "up", "flat"] or [r.feature for r in got] == ["up", "down", "flat"]
     assert got[-1].correlation is None
     assert abs(got[0].correlation) == pytest.approx(abs(np.corrcoef([1, 2, 3], [1, 2, 3.5])[0, 1]))
+
+
+def test_exact_quantiles_equal_numpy(spark):
+    rng = np.random.default_rng(3)
+    wide = np.concatenate([rng.normal(size=400) * 10.0 ** rng.integers(-200, 200, 400), [-0.0, 0.0, 5e-324]])
+    ties = rng.integers(-3, 4, len(wide)).astype(float)
+    rows = [(float(a), None if i % 7 == 0 else float(b), None, int(b)) for i, (a, b) in enumerate(zip(wide, ties))]
+    df = spark.createDataFrame(rows, "wide double, ties double, none double, whole long").repartition(5)
+    columns = {"wide": wide, "ties": np.array([r[1] for r in rows if r[1] is not None]), "none": [], "whole": ties}
+    shares = (0.0, 0.25, 0.5, 0.9, 1.0)
+    got = exact_quantiles(df, {c: len(v) for c, v in columns.items()}, shares)
+    assert got.pop("none") == [None] * 5
+    for c, found in got.items():
+        np.testing.assert_allclose(found, np.quantile(columns[c], shares), rtol=1e-12)

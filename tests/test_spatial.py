@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tripflow.functions.geo import haversine_py
+from tripflow.operators import spatial
 from tripflow.operators.spatial import k_nearest, radius_counts
 
 
@@ -15,8 +16,9 @@ def points(rng, n, lat0, lng0, spread):
     return [(float(a), float(b)) for a, b in zip(np.round(lat, 4), np.round(lng, 4))]
 
 
-@pytest.mark.parametrize("lat0", [40.7, 63.5])
-def test_radius_counts_and_nearest_match_brute_force(spark, lat0):
+@pytest.mark.parametrize("lat0, indexed", [(40.7, 100), (63.5, 100), (40.7, 10), (63.5, 10)])
+def test_radius_counts_and_nearest_match_brute_force(spark, monkeypatch, lat0, indexed):
+    monkeypatch.setattr(spatial, "INDEX_POINTS", indexed)
     rng = np.random.default_rng(11)
     left = points(rng, 25, lat0, -73.9, 0.05)
     right = points(rng, 60, lat0, -73.9, 0.05) + [left[0], left[0]] + [(lat0 + 1.5, -73.9)]

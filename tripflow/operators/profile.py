@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.quantiles import exact_quantiles
+
 
 def _num(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
@@ -129,17 +131,13 @@ def clip_quantiles(df: DataFrame, col: str, lo_q: float | None, hi_q: float | No
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per column, rounded half away from zero to 2 places."""
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _num(c).alias("v")) for c in cols]))
-                     .alias("p")).select("p.*")
-    agg = long.groupBy("column").agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
-                                     F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                                     F.percentile("v", [0.25, 0.5, 0.75]).alias("q"), F.max("v").alias("max"))
-    def r2(c: Column) -> Column:
-        return F.round(c, 2)
-
-    return agg.select("column", F.col("count").cast("long"), r2(F.col("mean")).alias("mean"),
-                      r2(F.col("std")).alias("std"), r2(F.col("min")).alias("min"), r2(F.col("q")[0]).alias("p25"),
-                      r2(F.col("q")[1]).alias("p50"), r2(F.col("q")[2]).alias("p75"), r2(F.col("max")).alias("max"))
+    parts = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    row = df.agg(*[f(_num(c)).alias(f"{name} {c}") for c in cols for name, f in parts.items()]).first()
+    quartiles = exact_quantiles(df, {c: row[f"count {c}"] for c in cols}, (0.25, 0.5, 0.75))
+    names = ["mean", "std", "min", "p25", "p50", "p75", "max"]
+    data = [(c, row[f"count {c}"], *[row[f"{name} {c}"] for name in names[:3]], *quartiles[c], row[f"max {c}"]) for c in cols]
+    table = df.sparkSession.createDataFrame(data, "column string, count long, " + ", ".join(f"{n} double" for n in names))
+    return table.select("column", "count", *[F.round(n, 2).alias(n) for n in names])
 
 
 def pearson(x: Column, y: Column) -> Column:

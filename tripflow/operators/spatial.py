@@ -6,7 +6,8 @@ points in its own and the eight neighbouring buckets.  Bucket widths are
 chosen so that any point outside that 3 x 3 block is provably farther than
 the search radius; longitude buckets widen with latitude.
 
-Nearest-neighbour search has no radius limit.  It runs in rings: a left
+Nearest-neighbour search has no radius limit.  Up to ``INDEX_POINTS`` right
+points are sent to all tasks as an index ordered by latitude.  With more, it runs in rings: a left
 point whose k-th candidate lies within the proven coverage of the block is
 final; the others are retried with buckets four times wider, until the
 block spans the whole extent of the data.
@@ -15,7 +16,10 @@ block spans the whole extent of the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +32,37 @@ NO_STATION_DISTANCE = 9999.0
 POI_TYPES = ("shop", "restaurant", "cafe", "school", "park", "residential", "commercial")
 
 
+#: Most points that are sent to all tasks.
+INDEX_POINTS = 100_000
+
+
+class PointIndex:
+    """Points in order of latitude: only those in a band around a place can be near it."""
+
+    def __init__(self, points: pd.DataFrame):
+        points = points.dropna(subset=["plat", "plng"]).sort_values("plat")
+        self.key, self.lat, self.lng = points["pkey"].to_numpy(), points["plat"].to_numpy(float), points["plng"].to_numpy(float)
+
+    def distances(self, lat: float, lng: float, low: int, high: int) -> np.ndarray:
+        """Haversine metres to the points at positions low to high."""
+        other = np.radians(self.lat[low:high])
+        h = np.sin((other - math.radians(lat)) / 2) ** 2 + math.cos(math.radians(lat)) * np.cos(other) * np.sin(np.radians(self.lng[low:high] - lng) / 2) ** 2
+        return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1, np.sqrt(h)))
+
+    def nearest(self, lat: float, lng: float, k: int, without: object = None) -> list[tuple[object, float]]:
+        """The k nearest points and their distances, ties (to the micrometre) by key; ``without`` is left out."""
+        at = int(np.searchsorted(self.lat, lat))
+        low, high = max(0, at - k - 1), min(len(self.lat), at + k + 1)
+        if high - low > k:  # the points next in latitude bound the distance, and so the band
+            others = self.distances(lat, lng, low, high)[self.key[low:high] != without]
+            band = np.partition(others, k - 1)[k - 1] / DEG_M * (1 + 1e-9) + 1e-9 if len(others) >= k else math.inf
+            low, high = np.searchsorted(self.lat, lat - band), np.searchsorted(self.lat, lat + band, "right")
+        else:
+            low, high = 0, len(self.lat)
+        found = zip(self.distances(lat, lng, low, high).tolist(), self.key[low:high])
+        return [(key, d) for _, key, d in sorted((round(d, 6), key, d) for d, key in found if key != without)[:k]]
+
+
 def _extent(*frames: tuple[DataFrame, str, str]) -> tuple[float, float, float, float, float]:
     """Greatest |lat| and the lat / lng extent over several point sets, in one aggregate."""
     points = None
@@ -92,6 +127,19 @@ def k_nearest(left: DataFrame, right: DataFrame, k: int, exclude_same_key: bool
     ``key, pkey, distance_m, nn_rank``; ties by ``pkey``.  With
     ``exclude_same_key`` a point is not its own neighbour (``key = pkey``).
     """
+    few = right.select("pkey", "plat", "plng").limit(INDEX_POINTS + 1).toPandas()
+    if len(few) <= INDEX_POINTS:
+        index = PointIndex(few)
+
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                places = batch.dropna(subset=["lat", "lng"])
+                rows = [(key, pkey, d, rank) for key, lat, lng in places.itertuples(index=False, name=None)
+                        for rank, (pkey, d) in enumerate(index.nearest(lat, lng, k, key if exclude_same_key else None), 1)]
+                yield pd.DataFrame(rows, columns=["key", "pkey", "distance_m", "nn_rank"])
+
+        kinds = left.schema["key"].dataType.simpleString(), right.schema["pkey"].dataType.simpleString()
+        return left.select("key", "lat", "lng").mapInPandas(search, "key {}, pkey {}, distance_m double, nn_rank int".format(*kinds))
     lat_lo, lat_hi, lng_lo, lng_hi, abs_hi = _extent((left, "lat", "lng"), (right, "plat", "plng"))
     if lat_lo == math.inf:
         return (left.select("key").withColumn("pkey", F.lit(None).cast("string"))

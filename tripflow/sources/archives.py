@@ -108,10 +108,10 @@ def select_months(trips: DataFrame, months: list[str] | None = None, last_n: int
 
     The month is the first six characters of ``source_file``: a late row
     landed in a later month's member belongs to that later month.  Rows are
-    kept as they are, repeats included.
+    kept as they are, repeats included.  A table landed by month has that column already, and only the files of
+    the chosen months are read.
     """
-    tagged = trips.withColumn("month", F.substring("source_file", 1, 6))
-    if months:
-        return tagged.filter(F.col("month").isin(*months))
-    latest = (tagged.select("month").distinct().orderBy(F.desc("month")).limit(last_n))
-    return tagged.join(F.broadcast(latest), "month", "left_semi").select(*trips.columns, "month")
+    tagged = trips if "month" in trips.columns else trips.withColumn("month", F.substring("source_file", 1, 6))
+    if not months:
+        months = [r.month for r in tagged.select("month").distinct().orderBy(F.desc("month")).limit(last_n).collect()]
+    return tagged.where(F.col("month").isin(*months))
