@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,69 +23,94 @@ from tripflow.llm.rows import chunks, table
 #: Labelled pages that the model is trained on, and steps of training.
 TRAINING_PAGES, STEPS = 500, 200
 PENALTY = 1e-4
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Comments, declarations and tags.  A quote opens an attribute's value only after an equals sign.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are no text of the page.
-HIDDEN = frozenset("iframe math noscript object option script select style svg template textarea title".split())
+HIDDEN = frozenset("annotation iframe noscript object option script select style svg template textarea title".split())
 ENDS = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>|\Z", re.I) for t in HIDDEN}
 #: Elements that end when another of the same set begins beside them.
 SIBLINGS = {t: group for group in (("p",), ("li",), ("td", "th"), ("tr",), ("dt", "dd")) for t in group}
 
 
+class Around(NamedTuple):
+    """The open elements at a place: all their tags and names, the outermost telling one, and the innermost block-level tag."""
+    every: frozenset[str] = frozenset()
+    first: str = ""
+    inside: str = ""
+
+    def within(self, tag: str, names: list[str]) -> Around:
+        own = ["<" + tag, *names]
+        every = self.every if self.every.issuperset(own) else self.every.union(own)  # shared by nested elements that add nothing
+        first = self.first or next((x for x in own if x not in ("<html", "<body", "<div")), "")
+        return Around(every, first, self.inside if tag in INLINE else own[0])
+
+
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]
+    around: Around
     linked: int
 
 
 def blocks_of(page: str) -> list[Block]:
-    """Blocks of text in page order, each with the open elements around it and its characters inside links."""
-    blocks, stack, run, linked, at = [], [], [], 0, 0
+    """Blocks of text in page order, each with the open elements around it and its characters inside links.
+
+    Takes time in proportion to the page, also for tags that never end and for deep nesting.
+    """
+    blocks, run, linked, at = [], [], 0, 0
+    stack, opened, last = [("", Around())], Counter(), page.rfind(">") + 1
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(run)).split())
         if text:
-            blocks.append(Block(text, tuple(x for _, names in stack for x in names), linked))
+            blocks.append(Block(text, stack[-1][1], linked))
         run.clear()
         linked = 0
 
-    while m := MARKUP.search(page, at):
+    def close(tags: tuple[str, ...]) -> None:
+        while True:
+            tag = stack.pop()[0]
+            opened[tag] -= 1
+            if tag in tags:
+                return
+
+    while m := MARKUP.search(page, at, last):
         tag = m[2].lower() if m[2] else None
         if at < m.start():
             run.append(page[at:m.start()])
-            if any(t == "a" for t, _ in stack):
+            if opened["a"]:
                 linked += m.start() - at
         at = m.end()
         if tag is None:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)
             continue
         if tag not in INLINE:
             flush()
         if m[1]:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag]:
+                close((tag,))
         elif tag in HIDDEN and not m[3].endswith("/"):
             at = ENDS[tag].search(page, at).end()
         elif tag not in EMPTY and not m[3].endswith("/"):
             if tag in SIBLINGS and any(t in SIBLINGS[tag] for t, _ in stack[-3:]):
-                while stack.pop()[0] not in SIBLINGS[tag]:
-                    pass
+                close(SIBLINGS[tag])
             names = {x for n in NAMES.findall(m[3]) for x in re.split(r"[^a-z]+", n.lower()) if x} if m[3] else ()
-            stack.append((tag, ("<" + tag, *sorted(names))))
-    run.append(page[at:])
+            stack.append((tag, stack[-1][1].within(tag, sorted(names))))
+            opened[tag] += 1
+    run.append(page[at:].partition("<!--")[0])
     flush()
     return blocks
 
 
 def features(block: Block) -> set[str]:
     words = block.text.count(" ") + 1
-    tags = [x for x in block.path if x[0] == "<" and x[1:] not in INLINE]
     share = block.linked / len(block.text)
-    around = [x for x in block.path if x not in ("<html", "<body", "<div")]
-    return {"any", *block.path, f"first {around[0] if around else ''}", f"in {tags[-1] if tags else ''}", f"words {words.bit_length()}", f"linked {min(4, int(share * 4))}",
+    return {"any", *block.around.every, f"first {block.around.first}", f"in {block.around.inside}", f"words {words.bit_length()}", f"linked {min(4, int(share * 4))}",
             f"ends {block.text[-1] in '.!?:'}", f"signs {'©' in block.text}"}
 
 
