@@ -71,17 +71,29 @@ def test_stream_restarts_without_double_counting(spark):
 
 def test_uncommitted_attempts_are_never_read(spark):
     data = rows()
+    members = sorted({r[-1] for r in data})
     root = tempfile.mkdtemp(prefix="stream-")
+    land(spark, data, f"{root}/landing", members[:1])
     flows = StreamingCellFlows(spark, f"{root}/state")
-    first = spark.createDataFrame([r for r in data if r[-1] == "202504-tripdata_1.csv"], TRIP_RAW_SCHEMA)
-    flows.apply_batch(first, 0)
+    run_to_end(flows, f"{root}/landing/*")
     # A made-up partial attempt of batch 1, as a crash before its done-marker would leave it.
     junk = FL.cell_flows(C.clean_trips(spark.createDataFrame(data, TRIP_RAW_SCHEMA)))
     junk.write.parquet(f"{root}/state/flows/batch={1:012d}/attempt=crashed")
-    want = FL.cell_flows(C.clean_trips(first)).select("datetime", "grid_id", "pickup_count", "dropoff_count")
-    assert_same_rows(flows.result().toPandas(), want.toPandas())
-    second = spark.createDataFrame([r for r in data if r[-1] == "202504-tripdata_2.csv"], TRIP_RAW_SCHEMA)
-    flows.apply_batch(second, 1)
-    both = spark.createDataFrame([r for r in data if r[-1] <= "202504-tripdata_2.csv"], TRIP_RAW_SCHEMA)
-    want = FL.cell_flows(C.clean_trips(both)).select("datetime", "grid_id", "pickup_count", "dropoff_count")
-    assert_same_rows(flows.result().toPandas(), want.toPandas())
+    for n in (1, 2):
+        land(spark, data, f"{root}/landing", members[1:n], start=1)
+        got = run_to_end(flows, f"{root}/landing/*") if n > 1 else flows.result()
+        landed = spark.createDataFrame([r for r in data if r[-1] in members[:n]], TRIP_RAW_SCHEMA)
+        want = FL.cell_flows(C.clean_trips(landed)).select("datetime", "grid_id", "pickup_count", "dropoff_count")
+        assert_same_rows(got.toPandas(), want.toPandas())
+
+
+def test_a_batch_reads_no_earlier_rides(spark):
+    """Only done-markers are read while batches are applied; earlier rides are keyed state of the stream."""
+    data = rows()
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(spark, data, f"{root}/landing", sorted({r[-1] for r in data}))
+    flows = StreamingCellFlows(spark, f"{root}/state")
+    query = flows.start(f"{root}/landing/*")
+    query.awaitTermination()
+    assert sorted(os.listdir(f"{root}/state")) == ["checkpoint", "done", "flows"]
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]) == sum(len({r[0] for r in data if r[-1] == m and r[10] is not None}) for m in {r[-1] for r in data})
