@@ -142,13 +142,3 @@ def city_aligned(demand: DataFrame, weather: DataFrame, weather_vars: list[str],
     return aligned.select("datetime", *[F.col(c).cast("double").alias(c) for c in CITY_COUNTS], *weather_vars,
                           "is_rain", "is_heavy_rain", "hour", "weekday", "month", "day", "is_weekend",
                           "is_rush_hour", "hour_sin", "hour_cos", "weekday_sin", "weekday_cos")
-
-
-def city_dataset(aligned: DataFrame) -> DataFrame:
-    """Lags, trailing statistics and the next-hour target of the city series; complete rows."""
-    w = series_window([])
-    df = aligned.select("*", *[F.lag("rental_count", k).over(w).alias(f"lag_{k}") for k in CITY_LAGS],
-                        *[rolling_mean("rental_count", n, w).alias(f"rolling_mean_{n}") for n in CITY_ROLLING],
-                        rolling_std("rental_count", 24, w).alias("rolling_std_24"),
-                        next_value("rental_count", w).alias("target_next_hour"))
-    return handle_incomplete(df, df.columns)

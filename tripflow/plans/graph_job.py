@@ -171,9 +171,9 @@ class GraphJob:
 
     @cached_property
     def scored(self) -> DataFrame:
+        """Scores of all classified test hours (written, since each side of the dispatch list reads them again)."""
         classified = R.classify_risk(self.last_hour, self.threshold)
-        feats = self.cell_features
-        return R.risk_scores(classified, self.demand, feats)
+        return self.ws.write(R.risk_scores(classified, self.demand, self.cell_features), "risk_scores")
 
     @cached_property
     def dispatch(self) -> DataFrame:
