@@ -74,7 +74,7 @@ def test_trees_are_bounded_and_beat_the_mean(mid_job, kind):
     """On sf0.01, where cells see several rides a day; the smallest tables are almost all zero hours."""
     job = mid_job
     model = job.forest_model if kind == "random_forest" else job.boosted_model
-    assert model.stages[-1].getNumTrees == (120 if kind == "random_forest" else 180)
+    assert (model.stages[-1].getNumTrees if kind == "random_forest" else len(model.trees)) == (120 if kind == "random_forest" else 180)
     pred = job.tree_predictions(model, kind)
     assert pred.count() == job.scored_rows.count()
     lo, hi, mean = job.train.agg(F.min(LABEL), F.max(LABEL), F.avg(LABEL)).first()

@@ -3,7 +3,8 @@
 Linear models are solved exactly from the normal equations: each partition
 forms its partial X'X and X'y with NumPy over Arrow batches, Spark sums the
 partials, and only the p x p total (p = feature count) reaches the driver,
-where the small system is solved.  Tree models use Spark MLlib.
+where the small system is solved.  Forests use Spark MLlib; boosted trees have
+a module of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from tripflow.operators.boosting import BoostedTrees, fit_boosted
 from tripflow.operators.features import TARGETS
 
 KEYS = ("datetime", "grid_id")
@@ -147,14 +149,13 @@ class LinearModel:
                 expr = expr + F.lit(b) * F.col(f).cast("double")
         return F.greatest(expr, F.lit(floor)) if floor is not None else expr
 
-    def save(self, spark, path: str) -> None:
-        doc = json.dumps({"kind": self.kind, "features": self.features, "intercept": self.intercept,
-                          "coefficients": self.coefficients, "extra": self.extra})
-        spark.createDataFrame([(doc,)], "model string").coalesce(1).write.mode("errorifexists").text(path)
+    def to_json(self) -> str:
+        return json.dumps({"kind": self.kind, "features": self.features, "intercept": self.intercept,
+                           "coefficients": self.coefficients, "extra": self.extra})
 
     @staticmethod
-    def load(spark, path: str) -> "LinearModel":
-        d = json.loads(spark.read.text(path).first()[0])
+    def from_json(text: str) -> "LinearModel":
+        d = json.loads(text)
         return LinearModel(d["features"], d["intercept"], d["coefficients"], d["kind"], d["extra"])
 
 
@@ -235,7 +236,7 @@ def fit_ridge(df: DataFrame, features: list[str], label: str, alpha: float = 1.0
     return LinearModel(features, float(b0), [float(b) for b in beta], "ridge", {"alpha": alpha})
 
 
-# ---------------------------------------------------------------- tree models (MLlib)
+# ---------------------------------------------------------------- forests and saved models
 
 def assemble(features: list[str], output: str = "features"):
     from pyspark.ml.feature import VectorAssembler
@@ -254,46 +255,29 @@ def fit_forest(train: DataFrame, features: list[str], label: str, num_trees: int
     return Pipeline(stages=[assemble(features), rf]).fit(train.select(*features, F.col(label).cast("double")))
 
 
-def fit_boosted(train: DataFrame, features: list[str], label: str, rounds: int = 180, rate: float = 0.06,
-                max_depth: int = 5, seed: int = 42, validation: str | None = None, tol: float = 1e-4,
-                min_leaf: int = 1, rows_per_task: int = 100_000):
-    """Gradient-boosted regression trees on squared error.
+def save_model(spark, model, path: str) -> None:
+    """Linear models and boosted trees become one line of JSON, MLlib pipelines use their own writer."""
+    if hasattr(model, "to_json"):
+        spark.createDataFrame([(model.to_json(),)], "model string").coalesce(1).write.mode("overwrite").text(path)
+    else:
+        model.write().overwrite().save(path)
 
-    MLlib's boosting has no L2 leaf penalty.  ``validation`` names a boolean
-    column of rows that only measure the loss, which switches on early
-    stopping; without it every row is fitted and every round runs.  Each
-    round is a few small jobs, so the rows are gathered into few partitions.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.regression import GBTRegressor
-    kw = {}
-    cols = [*features, F.col(label).cast("double")]
-    if validation:
-        kw = {"validationIndicatorCol": validation, "validationTol": tol}
-        cols.append(validation)
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=rate, maxDepth=max_depth,
-                       seed=seed, lossType="squared", minInstancesPerNode=min_leaf,
-                       cacheNodeIds=True, checkpointInterval=20, maxMemoryInMB=1024, **kw)
-    tasks = max(1, -(-train.count() // rows_per_task))
-    return Pipeline(stages=[assemble(features), gbt]).fit(train.select(*cols).coalesce(tasks))
+
+def load_json_model(spark, path: str) -> LinearModel | BoostedTrees:
+    text = spark.read.text(path).first()[0]
+    return (BoostedTrees if json.loads(text)["kind"] == "boosted" else LinearModel).from_json(text)
 
 
 def fitted(ws, name: str, fit):
     """The model saved as ``name`` in the workspace, else ``fit()``, saved there first.
 
-    Linear models are stored as one JSON line, MLlib pipelines with their
-    own writer; a job restarted in the same run reuses a finished fit.
+    A job restarted in the same run reuses a finished fit.
     """
     from pyspark.ml import PipelineModel
     path = ws.path(name)
     if ws.marked(name):
-        if ws.has(f"{name}/metadata"):
-            return PipelineModel.load(path)
-        return LinearModel.load(ws.spark, path)
+        return PipelineModel.load(path) if ws.has(f"{name}/metadata") else load_json_model(ws.spark, path)
     model = fit()
-    if isinstance(model, LinearModel):
-        model.save(ws.spark, path)
-    else:
-        model.write().overwrite().save(path)
+    save_model(ws.spark, model, path)
     ws.mark(name)
     return model

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import risk as R
+from tripflow.operators.forecast import load_json_model
 from tripflow.plans.model_job import SCALE, GraphForecast, ModelJob, graph_predictions, with_scale
 
 
@@ -19,7 +19,7 @@ def next_hour_dispatch(spark: SparkSession, data_dir: str, model_dir: str | None
     job = ModelJob(spark, data_dir)
     graph = GraphForecast(job)
     if model_dir:
-        model, scale = PipelineModel.load(f"{model_dir}/graph"), spark.read.parquet(f"{model_dir}/{SCALE}")
+        model, scale = load_json_model(spark, f"{model_dir}/graph"), spark.read.parquet(f"{model_dir}/{SCALE}")
     else:
         model, scale = graph.model, graph.scale
     forecast = graph_predictions(model, with_scale(graph.rows.where(F.col("label").isNull()), scale))

@@ -1,8 +1,8 @@
 """Next-hour forecasts of the graph job and their comparison, importance and ablation.
 
 ``ModelJob`` extends the graph job's stages with fitted models.  Linear
-models are solved exactly from distributed cross products; tree models are
-Spark MLlib pipelines trained on the cached training rows.  Every fitted
+models are solved exactly from distributed cross products; forests are Spark
+MLlib pipelines and boosted trees grow from histograms.  Every fitted
 model is saved below the run folder, every prediction table is written in
 long form, and the metrics table is merged by model name.
 """
@@ -34,7 +34,7 @@ SUBWAY = list(X.TRANSIT_FEATURES)
 # Tree settings: forest of 120 trees, leaf >= 3, sqrt features; boosting of 180 rounds at rate 0.06
 # over all training rows, with shallow trees and leaves of >= 20 rows.
 FOREST = {"num_trees": 120, "min_leaf": 3, "subset": "sqrt", "max_depth": 10, "seed": 42}
-BOOSTED = {"rounds": 180, "rate": 0.06, "max_depth": 3, "min_leaf": 20, "seed": 42}
+BOOSTED = {"rounds": 180, "rate": 0.06, "max_depth": 3, "min_leaf": 20, "l2": 0.01}
 
 
 def history_features(features: list[str]) -> list[str]:
@@ -266,7 +266,7 @@ def ablation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKBACK = 24
 #: Name of the saved scaling values of the graph forecast.
 SCALE = "graph_scale"
-GRAPH_BOOSTING = {"rounds": 120, "rate": 0.1, "max_depth": 4, "min_leaf": 50, "seed": 42}
+GRAPH_BOOSTING = {"rounds": 120, "rate": 0.1, "max_depth": 4, "min_leaf": 50}
 
 
 def with_scale(rows: DataFrame, scale: DataFrame) -> DataFrame:
@@ -341,15 +341,7 @@ class GraphForecast:
     @cached_property
     def losses(self) -> DataFrame:
         """Training and validation mean squared loss after each boosting round (written)."""
-        gbt = self.model.stages[-1]
-        assembled = self.model.stages[0]
-        per_split = {}
-        for name in ("train", "validation"):
-            rows = assembled.transform(self.table.filter(F.col("split") == name)
-                                       .select(*self.inputs, "target_z"))
-            per_split[name] = gbt.evaluateEachIteration(rows, "squared")
-        rounds = len(per_split["train"])
-        data = [(i + 1, float(per_split["train"][i]), float(per_split["validation"][i])) for i in range(rounds)]
+        data = [(i + 1, *pair) for i, pair in enumerate(zip(self.model.train_loss, self.model.held_out_loss))]
         frame = self.job.spark.createDataFrame(data, "round int, train_loss double, validation_loss double")
         return self.job.ws.write(frame, "graph_training_loss")
 
