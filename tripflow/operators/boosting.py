@@ -213,8 +213,8 @@ def fit_boosted(train: DataFrame, features: list[str], label: str, rounds: int =
         tree = Tree()
         sums, counts, (trained, tested) = level_sums(blocks, recent, tree, width, bins)
         if model.trees:
-            model.train_loss.append(trained[0] / trained[1])
-            model.held_out_loss.append(tested[0] / tested[1] if tested[1] else None)
+            model.train_loss.append(float(trained[0] / trained[1]))
+            model.held_out_loss.append(float(tested[0] / tested[1]) if tested[1] else None)
         if len(model.trees) == rounds or (tested[1] and stalled(model.held_out_loss)):
             break
         for depth in range(max_depth):

@@ -3,8 +3,8 @@
 Linear models are solved exactly from the normal equations: each partition
 forms its partial X'X and X'y with NumPy over Arrow batches, Spark sums the
 partials, and only the p x p total (p = feature count) reaches the driver,
-where the small system is solved.  Forests use Spark MLlib; boosted trees have
-a module of their own.
+where the small system is solved.  Tree models use Spark MLlib; boosted trees
+for large tables have a module of their own.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from tripflow.operators.boosting import BoostedTrees, fit_boosted
+from tripflow.operators.boosting import BoostedTrees
 from tripflow.operators.features import TARGETS
 
 KEYS = ("datetime", "grid_id")
@@ -255,6 +255,30 @@ def fit_forest(train: DataFrame, features: list[str], label: str, num_trees: int
     return Pipeline(stages=[assemble(features), rf]).fit(train.select(*features, F.col(label).cast("double")))
 
 
+def fit_boosted(train: DataFrame, features: list[str], label: str, rounds: int = 180, rate: float = 0.06,
+                max_depth: int = 5, seed: int = 42, validation: str | None = None, tol: float = 1e-4,
+                min_leaf: int = 1, rows_per_task: int = 100_000):
+    """Gradient-boosted regression trees on squared error.
+
+    MLlib's boosting has no L2 leaf penalty.  ``validation`` names a boolean
+    column of rows that only measure the loss, which switches on early
+    stopping; without it every row is fitted and every round runs.  Each
+    round is a few small jobs, so the rows are gathered into few partitions.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.regression import GBTRegressor
+    kw = {}
+    cols = [*features, F.col(label).cast("double")]
+    if validation:
+        kw = {"validationIndicatorCol": validation, "validationTol": tol}
+        cols.append(validation)
+    gbt = GBTRegressor(featuresCol="features", labelCol=label, maxIter=rounds, stepSize=rate, maxDepth=max_depth,
+                       seed=seed, lossType="squared", minInstancesPerNode=min_leaf,
+                       cacheNodeIds=True, checkpointInterval=20, maxMemoryInMB=1024, **kw)
+    tasks = max(1, -(-train.count() // rows_per_task))
+    return Pipeline(stages=[assemble(features), gbt]).fit(train.select(*cols).coalesce(tasks))
+
+
 def save_model(spark, model, path: str) -> None:
     """Linear models and boosted trees become one line of JSON, MLlib pipelines use their own writer."""
     if hasattr(model, "to_json"):

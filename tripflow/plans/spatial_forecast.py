@@ -12,9 +12,12 @@ from tripflow.operators import evaluate as E
 from tripflow.operators import features as X
 from tripflow.operators import forecast as M
 from tripflow.operators import risk as R
-from tripflow.plans.model_job import BOOSTED, FOREST, LABEL
+from tripflow.operators.boosting import fit_boosted
+from tripflow.plans.model_job import FOREST, LABEL
 from tripflow.plans.spatial_job import SpatialJob
 
+BOOSTED = {"rounds": 180, "rate": 0.06, "max_depth": 3, "min_leaf": 20, "l2": 0.01}
+
 
 class SpatialForecast:
     """Models fitted on the first 80% of hours of the spatial model table, and their predictions for the rest."""
@@ -39,7 +42,7 @@ class SpatialForecast:
             test = self.rows.filter(F.col("split") == "test")
             linear = M.fitted(ws, "models/linear", lambda: M.fit_least_squares(train, features, LABEL))
             trees = {"random_forest": M.fitted(ws, "models/random_forest", lambda: M.fit_forest(train, features, LABEL, **self.forest)),
-                     "boosted_trees": M.fitted(ws, "models/boosted_trees", lambda: M.fit_boosted(train, features, LABEL, **self.boosted))}
+                     "boosted_trees": M.fitted(ws, "models/boosted_trees", lambda: fit_boosted(train, features, LABEL, **self.boosted))}
             out = test.withColumns({"model": F.lit("linear"), "prediction": linear.predict(test)})
             for name, model in trees.items():
                 out = out.unionByName(model.transform(test).withColumn("model", F.lit(name)), allowMissingColumns=True)
