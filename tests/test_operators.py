@@ -63,6 +63,18 @@ def test_duration_bounds_and_parsing(spark):
     assert [r[0] for r in got] == ["B", "C"]
 
 
+def test_cleaning_parses_each_time_only_a_few_times(spark):
+    rides = C.clean_trips(spark.createDataFrame([], RAW))
+    plan = rides._jdf.queryExecution().optimizedPlan().toString()
+    assert 2 <= plan.count("RLIKE") <= 8
+
+
+def test_rides_of_just_the_shortest_and_longest_duration_stay(spark):
+    ends = ["2025-04-01 08:00:59.999999", "2025-04-01 08:01:00", "2025-04-02 08:00:00", "2025-04-02 08:00:00.000001"]
+    times = spark.createDataFrame([("2025-04-01 08:00:00", end) for end in ends], "started_at string, ended_at string")
+    assert [r.duration_min for r in C.filter_duration(C.parse_trip_times(times)).orderBy("ended_at").collect()] == [1.0, 1440.0]
+
+
 def test_first_copy_wins_even_when_broken(spark):
     rows = [raw_trip("A", "not recorded", "2025-04-01 08:10:00", source="202504-tripdata_1.csv"),
             raw_trip("A", "2025-04-01 08:00:00", "2025-04-01 08:10:00", source="202504-tripdata_2.csv"),

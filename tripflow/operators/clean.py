@@ -7,6 +7,8 @@ fine, so deduplication comes before parsing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,14 @@ def duration_minutes(start: Column, end: Column) -> Column:
 
 
 def filter_duration(df: DataFrame, lo: float = 1.0, hi: float = 1440.0) -> DataFrame:
-    """Add ``duration_min`` and keep lo <= minutes <= hi."""
-    return (df.withColumn("duration_min", duration_minutes(F.col("started_at"), F.col("ended_at")))
-              .filter(F.col("duration_min").between(lo, hi)))
+    """Add ``duration_min`` and keep lo <= minutes <= hi.
+
+    The filter compares the plain difference of the times: Spark moves it before the parsing of the texts and then
+    parses them again wherever it names a time, which ``duration_min`` does 16 times.
+    """
+    lasted = F.col("ended_at") - F.col("started_at")
+    return (df.filter(lasted.between(F.lit(dt.timedelta(minutes=lo)), F.lit(dt.timedelta(minutes=hi))))
+              .withColumn("duration_min", duration_minutes(F.col("started_at"), F.col("ended_at"))))
 
 
 def trip_flags(df: DataFrame) -> DataFrame:
