@@ -116,3 +116,11 @@ def test_ablation_verdict_measures_the_gap_to_the_full_set(spark):
     assert got["full"] == (4.0, 0.0, False)
     assert got["map_only"][0] == 4.2 and got["map_only"][1] == pytest.approx(0.2) and got["map_only"][2] is False
     assert got["no_subway"][1] == pytest.approx(0.1)
+
+
+def test_city_forest_bounds_what_a_task_holds(spark):
+    from tripflow.operators.forecast import fit_forest
+    from tripflow.plans.city_job import CITY_FOREST
+    rows = spark.createDataFrame([(float(i), float(i % 7)) for i in range(50)], "x double, y double")
+    forest = fit_forest(rows, ["x"], "y", **CITY_FOREST | {"num_trees": 2}).stages[-1]
+    assert forest.getOrDefault("maxMemoryInMB") <= 256

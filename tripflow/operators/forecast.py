@@ -244,13 +244,16 @@ def assemble(features: list[str], output: str = "features"):
 
 
 def fit_forest(train: DataFrame, features: list[str], label: str, num_trees: int = 120, min_leaf: int = 3,
-               subset: str = "sqrt", max_depth: int = 10, seed: int = 42):
-    """Random forest regression pipeline (assembler + forest)."""
+               subset: str = "sqrt", max_depth: int = 10, seed: int = 42, memory_mb: int = 1024):
+    """Random forest regression pipeline (assembler + forest).
+
+    A task holds up to ``memory_mb`` of split statistics at once; with less, the nodes of a level take more passes.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import RandomForestRegressor
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=num_trees,
                                minInstancesPerNode=min_leaf, featureSubsetStrategy=subset, maxDepth=max_depth,
-                               seed=seed, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=1024,
+                               seed=seed, subsamplingRate=1.0, bootstrap=True, maxMemoryInMB=memory_mb,
                                cacheNodeIds=True)
     return Pipeline(stages=[assemble(features), rf]).fit(train.select(*features, F.col(label).cast("double")))
 

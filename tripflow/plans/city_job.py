@@ -215,7 +215,7 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 48) -> Da
 
 CITY_LABEL = "target_next_hour"
 # Trees of the city job: forest of 220 trees, leaf >= 2, every feature per split; boosting 260 rounds at 0.06.
-CITY_FOREST = {"num_trees": 220, "min_leaf": 2, "subset": "all", "max_depth": 12, "seed": 42}
+CITY_FOREST = {"num_trees": 220, "min_leaf": 2, "subset": "all", "max_depth": 12, "seed": 42, "memory_mb": 256}
 CITY_BOOSTED = {"rounds": 260, "rate": 0.06, "max_depth": 3, "min_leaf": 20, "seed": 42}
 
 
