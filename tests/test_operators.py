@@ -69,6 +69,12 @@ def test_cleaning_parses_each_time_only_a_few_times(spark):
     assert 2 <= plan.count("RLIKE") <= 8
 
 
+def test_filters_on_times_do_not_parse_them_again(spark):
+    rides = C.clean_trips(spark.createDataFrame([raw_trip("A", "2025-04-01 08:00:00", "2025-04-01 08:10:00")], RAW)).where("start_hour < end_hour or started_at < ended_at")
+    assert rides._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    assert rides.count() == 1
+
+
 def test_rides_of_just_the_shortest_and_longest_duration_stay(spark):
     ends = ["2025-04-01 08:00:59.999999", "2025-04-01 08:01:00", "2025-04-02 08:00:00", "2025-04-02 08:00:00.000001"]
     times = spark.createDataFrame([("2025-04-01 08:00:00", end) for end in ends], "started_at string, ended_at string")

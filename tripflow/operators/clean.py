@@ -48,9 +48,13 @@ def dedupe_rides(df: DataFrame, key: str = "ride_id", order: tuple[str, ...] = D
 
 
 def parse_trip_times(df: DataFrame) -> DataFrame:
-    """Parse both times as zone-less values; drop the ride when either fails."""
-    return (df.withColumn("started_at", parse_ntz("started_at"))
-              .withColumn("ended_at", parse_ntz("ended_at"))
+    """Parse both times as zone-less values; drop the ride when either fails.
+
+    ``explode`` keeps Spark from moving later filters before the parsing, where each would parse the texts again.
+    """
+    times = F.struct(parse_ntz("started_at").alias("started_at"), parse_ntz("ended_at").alias("ended_at"))
+    return (df.withColumn("_times", F.explode(F.array(times)))
+              .withColumns({c: F.col(f"_times.{c}") for c in ("started_at", "ended_at")}).drop("_times")
               .filter(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()))
 
 
