@@ -29,6 +29,20 @@ def test_grid_rounds_half_to_even(spark):
     assert cells.count("_") == 1 and len(cells.split("_")[0].split(".")[1]) == 2
 
 
+def test_cell_keys_of_odd_places_print_like_ordinary_ones(spark):
+    places = [(40.755, -73.985), (-33.4449, 151.2051), (0.0, 1.0), (-0.001, 5.0), (float("nan"), 2.0), (float("inf"), 1.0), (2e7, -0.004)]
+    rows = spark.createDataFrame(places, "lat double, lng double").select(grid_id("lat", "lng", 0.01)).collect()
+    assert [r[0] for r in rows] == ["40.76_-73.98", "-33.44_151.21", "0.00_1.00", "-0.00_5.00", "NaN_2.00", "Infinity_1.00", "20000000.00_-0.00"]
+
+
+def test_a_duration_reads_each_time_once(spark):
+    times = spark.createDataFrame([("2025-05-01 08:00:00.25", "2025-05-02 07:59:59")], "s string, e string").selectExpr("cast(s as timestamp_ntz) s_time", "cast(e as timestamp_ntz) e_time")
+    got = times.select(C.duration_minutes(F.col("s_time"), F.col("e_time")).alias("m"))
+    assert got.first().m == 86_398_750_000 / 60_000_000
+    plan = got._jdf.queryExecution().analyzed().toString().splitlines()[0]
+    assert plan.count("s_time") == plan.count("e_time") == 1
+
+
 def test_haversine_one_degree_of_latitude(spark):
     d = spark.range(1).select(haversine_m(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0))).first()[0]
     assert d == pytest.approx(111194.93, abs=0.01)

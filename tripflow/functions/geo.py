@@ -59,9 +59,16 @@ def grid_decimals(size: float) -> int:
 
 
 def grid_id(lat, lng, size: float = 0.01) -> Column:
-    """Cell key such as ``40.76_-73.98`` of the snapped point."""
+    """Cell key such as ``40.76_-73.98`` of the snapped point.
+
+    Decimals print the same digits as ``format_string`` in less than half the time; it is left with what they can't
+    print: missing and endless values, and the sign of -0.00.
+    """
     d = grid_decimals(size)
-    return F.format_string(f"%.{d}f_%.{d}f", snap(lat, size), snap(lng, size))
+    lat, lng = snap(lat, size), snap(lng, size)
+    plain = F.abs(lat).between(size / 2, 1e5) & F.abs(lng).between(size / 2, 1e5)
+    digits = [c.cast(f"decimal({d + 6},{d})").cast("string") for c in (lat, lng)]
+    return F.when(plain, F.concat_ws("_", *digits)).otherwise(F.format_string(f"%.{d}f_%.{d}f", lat, lng))
 
 
 def grid_center_lat(cell) -> Column:

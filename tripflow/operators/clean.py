@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.calendar import floor_hour, ntz_micros, parse_ntz
+from tripflow.functions.calendar import floor_hour, parse_ntz
 from tripflow.functions.geo import SERVICE_BOX, BoundingBox, grid_id, in_box
 
 # What cleaning reads; dock names and codes of a trip play no part in it.
@@ -60,14 +60,15 @@ def parse_trip_times(df: DataFrame) -> DataFrame:
 
 def duration_minutes(start: Column, end: Column) -> Column:
     """Exact elapsed wall-clock minutes between zone-less times, fractional seconds included."""
-    return (ntz_micros(end) - ntz_micros(start)) / F.lit(60_000_000.0)
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long") / F.lit(60_000_000.0)
 
 
 def filter_duration(df: DataFrame, lo: float = 1.0, hi: float = 1440.0) -> DataFrame:
     """Add ``duration_min`` and keep lo <= minutes <= hi.
 
     The filter compares the plain difference of the times: Spark moves it before the parsing of the texts and then
-    parses them again wherever it names a time, which ``duration_min`` does 16 times.
+    parses them again wherever it names a time.
     """
     lasted = F.col("ended_at") - F.col("started_at")
     return (df.filter(lasted.between(F.lit(dt.timedelta(minutes=lo)), F.lit(dt.timedelta(minutes=hi))))
