@@ -25,10 +25,12 @@ SEED_WORDS = len(MASK)
 SAMPLING = 2
 #: Seeds that two documents must share to be compared.
 SHARED_SEEDS = 2
-#: Documents with one seed of which all pairs are listed.
+#: Documents with one seed of which all pairs are listed; seeds of more are joined to keys.
 LISTED = 8
 #: Words of a passage, and the least share of them that are equal.
 MIN_WORDS, MIN_SHARE = 50, 0.8
+#: Words between the starts of two common seeds that make a key, and how many such keys start at a seed.
+REACH, PARTNERS = (14, MIN_WORDS - SEED_WORDS), 3
 #: Cost of a word between two chained seeds, and words after which a chain ends.
 GAP_COST, MAX_GAP = 0.01, 40
 #: What a changed word costs a passage, in equal words.
@@ -202,9 +204,10 @@ def few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_KEYS else rows
 
 
-#: A seed of a document, and a hash of the one that ends MIN_WORDS after its start, or 0.
-SEED = np.dtype([("seed", np.uint64), ("ahead", np.uint16), ("doc_id", np.int64)])
-LINK = "doc_id long, source_id long, n long, seed long, ahead long"
+#: A seed of a document and the word it starts at; also a key made of two seeds.
+SEED = np.dtype([("seed", np.uint64), ("at", np.uint32), ("doc_id", np.int64)])
+LINK = "doc_id long, source_id long, n long, seed long, at long"
+KEY = "seed long, at long, doc_id long"
 
 
 def dealt_seeds(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -213,11 +216,9 @@ def dealt_seeds(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.R
         rows = []
         for key, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             seeds = seeds_of(np.frombuffer(words, np.uint16).astype(np.uint64))
-            ahead = np.zeros(len(seeds), np.uint16)
-            ahead[:max(0, len(seeds) - MIN_WORDS + SEED_WORDS)] = seeds[MIN_WORDS - SEED_WORDS:] >> np.uint64(48) | np.uint64(1)
             at = np.flatnonzero(seeds % np.uint64(SAMPLING) == 0)
             row = np.empty(len(at), SEED)
-            row["seed"], row["ahead"], row["doc_id"] = seeds[at] & SEED_BITS, ahead[at], key
+            row["seed"], row["at"], row["doc_id"] = seeds[at] & SEED_BITS, at, key
             rows.append(row)
         every = np.concatenate(rows) if rows else np.empty(0, SEED)
         every = every[np.argsort(every["seed"], kind="stable")]
@@ -239,46 +240,35 @@ def from_bytes(packed: bytes) -> np.ndarray:
     return rows
 
 
-def linked(rows: np.ndarray, firsts: int = 1) -> pa.Table:
-    """Documents to compare among those that have a seed in common, with the number of seeds that speak for it.
+def once(rows: np.ndarray) -> np.ndarray:
+    """The first row of each seed and document, in their order."""
+    rows = rows[np.lexsort((rows["at"], rows["doc_id"], rows["seed"]))]
+    return rows[np.concatenate([[True], (rows["seed"][1:] != rows["seed"][:-1]) | (rows["doc_id"][1:] != rows["doc_id"][:-1])])] if len(rows) else rows
 
-    Of up to LISTED documents with a seed all pairs are linked.  More are told apart by the seed that ends a shortest
-    passage; where that leaves too many still, each is linked with the first ones of them, and the link names the seeds.
-    Each is also linked with the first document that has the seed at all.
-    """
-    rows = rows[np.lexsort((rows["doc_id"], rows["ahead"], rows["seed"]))]
-    seed, ahead, doc = rows["seed"], rows["ahead"], rows["doc_id"]
-    again = np.concatenate([[False], (seed[1:] == seed[:-1]) & (ahead[1:] == ahead[:-1]) & (doc[1:] == doc[:-1])])
-    seed, ahead, doc = seed[~again], ahead[~again], doc[~again]
-    at = np.arange(len(seed))
-
-    def runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        starts = np.flatnonzero(np.concatenate([[True], new]))
-        n = np.diff(starts, append=len(seed))
-        return starts, np.repeat(starts, n), np.repeat(starts + n, n)
-
-    starts, first, end = runs(seed[1:] != seed[:-1])
-    _, near_first, near_end = runs((seed[1:] != seed[:-1]) | (ahead[1:] != ahead[:-1]))
-    many, near_many = end - first > LISTED, near_end - near_first > LISTED
-    until = np.where(~many, end, np.where(near_many | (ahead == 0), at, near_end))
-    none = np.zeros(0, np.int64)
-    links = [(none, none, none, none, none)]
-    for step in range(1, LISTED):
-        i = np.flatnonzero(at + step < until)
-        links.append((doc[i], doc[i + step], 1 + ((ahead[i] == ahead[i + step]) & (ahead[i] > 0)), 0 * i, 0 * i))
-    crowd = many & near_many & (ahead > 0)
-    for step in range(firsts):
-        i = np.flatnonzero(crowd & (at > near_first + step))
-        if not len(i):
-            break
-        rest = at[i] >= near_first[i] + firsts  # the first ones themselves are compared with all
-        links.append((doc[i], doc[near_first[i] + step], np.full(len(i), SHARED_SEEDS), np.where(rest, seed[i].view(np.int64), 0), np.where(rest, ahead[i], 0).astype(np.int64)))
-    i = np.flatnonzero(many)
-    least = np.repeat(np.minimum.reduceat(doc, starts), np.diff(starts, append=len(seed)))
-    links.append((doc[i], least[i], np.ones(len(i), np.int64), 0 * i, 0 * i))
-    a, b, n, seeds, aheads = (np.concatenate(c) for c in zip(*links, strict=True))
-    other = a != b
-    return pa.table([np.maximum(a, b)[other], np.minimum(a, b)[other], n[other], seeds[other], aheads[other]], ["doc_id", "source_id", "n", "seed", "ahead"])
+
+def runs(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted seeds where the run of equal ones starts and ends."""
+    return np.searchsorted(seeds, seeds), np.searchsorted(seeds, seeds, "right")
+
+
+def all_pairs(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The later and the earlier position of all pairs within runs of up to LISTED."""
+    at = np.arange(len(first))
+    earlier = [np.flatnonzero((at + step < end) & (end - first <= LISTED)) for step in range(1, LISTED)]
+    return np.concatenate([i + step for step, i in enumerate(earlier, 1)]), np.concatenate(earlier)
+
+
+def linked(rows: np.ndarray) -> pa.Table:
+    """All pairs of the up to LISTED documents with a seed, and as rows without a source the places of seeds that more have."""
+    single = once(rows)
+    first, end = runs(single["seed"])
+    later, earlier = all_pairs(first, end)
+    common = rows[np.isin(rows["seed"], single["seed"][end - first > LISTED])]
+    n, rest = len(later), np.zeros(len(later), np.int64)
+    return pa.table([np.concatenate([single["doc_id"][later], common["doc_id"]]),
+                     pa.array(np.concatenate([single["doc_id"][earlier], common["doc_id"]]), mask=np.arange(n + len(common)) >= n),
+                     np.concatenate([rest + 1, np.zeros(len(common), np.int64)]), np.concatenate([rest, common["seed"].view(np.int64)]),
+                     np.concatenate([rest, common["at"].astype(np.int64)])], ["doc_id", "source_id", "n", "seed", "at"])
 
 
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,15 +278,70 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from linked(np.concatenate([from_bytes(x) for x in packed])).to_batches(100_000)
 
 
-def relinked(batches: Iterator[pa.RecordBatch], firsts: int) -> Iterator[pa.RecordBatch]:
-    """Links among documents that share seeds but no passage with the first ones that have them."""
-    parts = []
+def seed_rows(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The columns seed, at and doc_id of a partition."""
+    parts = [np.empty(0, SEED)]
     for batch in batches:
         parts.append(rows := np.empty(len(batch), SEED))
-        rows["seed"] = batch.column(0).to_numpy().view(np.uint64)
-        rows["ahead"], rows["doc_id"] = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-    if sum(map(len, parts)):
-        yield from linked(np.concatenate(parts), firsts).to_batches(100_000)
+        rows["seed"], rows["at"], rows["doc_id"] = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+    return np.concatenate(parts)
+
+
+def two_seed_keys(rows: np.ndarray) -> np.ndarray:
+    """Keys made of two common seeds of a text and their distance, which is more than a common line has and less than a passage.
+
+    Each seed is joined with those PARTNERS in its reach that have the least hashes.  Two texts that share a passage choose
+    the same ones, however many seeds only one of them has.
+    """
+    rows = rows[np.lexsort((rows["at"], rows["doc_id"]))]
+    seed, at, doc, found = rows["seed"], rows["at"].astype(np.int64), rows["doc_id"], [np.empty(0, SEED)]
+    steps = np.arange(1, REACH[1] + 1)
+    for low in range(0, len(rows), 20_000):
+        i = np.arange(low, min(low + 20_000, len(rows)))
+        j = np.minimum(i[:, None] + steps, len(rows) - 1)
+        far = at[j] - at[i, None]
+        fits = (doc[j] == doc[i, None]) & (far >= REACH[0]) & (far <= REACH[1])
+        best = np.argsort(np.where(fits, seed[j], np.uint64(2**64 - 1)), axis=1, kind="stable")[:, :PARTNERS]
+        a, k = np.nonzero(np.take_along_axis(fits, best, 1))
+        b = j[a, best[a, k]]
+        a = i[a]
+        found.append(keys := np.empty(len(a), SEED))
+        mixed = (seed[a] * np.uint64(0x9E3779B97F4A7C15) ^ seed[b]) * np.uint64(0xD6E8FEB86659FD93) + (at[b] - at[a]).astype(np.uint64)
+        keys["seed"], keys["at"], keys["doc_id"] = mixed ^ mixed >> np.uint64(32), at[a], doc[a]
+    return once(np.concatenate(found))
+
+
+def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The two-seed keys of all texts of a partition."""
+    keys = two_seed_keys(seed_rows(batches))
+    yield from pa.table([keys["seed"].view(np.int64), keys["at"].astype(np.int64), keys["doc_id"]], ["seed", "at", "doc_id"]).to_batches(100_000)
+
+
+def relinked(batches: Iterator[pa.RecordBatch], before: int, firsts: int) -> Iterator[pa.RecordBatch]:
+    """Links of the documents that are still apart with others that have the same key.
+
+    Of up to LISTED documents all pairs are linked.  In larger groups each is linked with the first ones, but for those
+    ``before``, and the link names the key and its place as long as others are left.
+    """
+    batches = list(batches)
+    rows, apart = seed_rows(batches), np.concatenate([np.empty(0, bool), *(b.column(3).to_numpy(zero_copy_only=False) for b in batches)])
+    order = np.lexsort((rows["doc_id"], rows["seed"]))
+    rows, apart = rows[order], apart[order]
+    first, end = runs(rows["seed"])
+    doc = rows["doc_id"]
+
+    def links(i: np.ndarray, j: np.ndarray, named: np.ndarray) -> pa.Table:
+        return pa.table([doc[i], doc[j], np.full(len(i), SHARED_SEEDS), np.where(named, rows["seed"][i].view(np.int64), 0), np.where(named, rows["at"][i], 0).astype(np.int64)],
+                        ["doc_id", "source_id", "n", "seed", "at"])
+
+    if not before:
+        later, earlier = all_pairs(first, end)
+        yield from links(later, earlier, np.zeros(len(later), bool)).to_batches(100_000)
+    many = np.flatnonzero(apart & (end - first > LISTED))
+    for step in range(before, firsts):
+        i = many[(first[many] + step < end[many]) & (first[many] + step != many)]
+        if len(i):
+            yield from links(i, first[i] + step, end[i] - first[i] > firsts).to_batches(100_000)
 
 
 def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -322,9 +367,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of MIN_WORDS words or more that occur in two documents, up to a fifth of the words changed.
 
     Gives doc_id, first_word, last_word (exclusive), source_id, source_first, source_last and equal_words.  Where up
-    to LISTED documents share a seed, all their pairs are compared.  Where more do, each is compared with the first one
-    that has the same two seeds a shortest passage apart, and those that share no passage with it are then compared
-    among themselves, so that a passage in many documents joins them without listing every pair.  Equal texts are
+    to LISTED documents share a seed, all their pairs are compared.  Where more do, pairs of such seeds are looked at:
+    again all pairs of up to LISTED documents are compared, and of more each with the first one.  Those that share no
+    passage with it at that place are compared with further ones, until they share one or none is left, so that a
+    passage in many documents joins them without listing every pair.  Equal texts are
     compared once: a copy has one row, for its whole text, with the smallest doc_id of its group as source.  Null, empty
     and short texts, and rows without a doc_id, have none; of rows that repeat a doc_id one counts.  An empty table
     gives an empty one; other columns are ignored.
@@ -338,23 +384,28 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     single = kept(sketches(texts.join(few(copies.select("doc_id")), "doc_id", "left_anti")))
     ranges = max(RANGES, (sized.agg(F.sum("n_words")).first()[0] or 0) // (SAMPLING * RANGE_SEEDS))
     links = kept(single.mapInArrow(lambda b: dealt_seeds(b, ranges), "part long, seeds binary").repartition("part").mapInArrow(unpacked, LINK)
-                 .groupBy("doc_id", "source_id", "seed", "ahead").agg(F.sum("n").alias("n")))
+                 .groupBy("doc_id", "source_id", "seed", "at").agg(F.sum("n").alias("n")))
     zero = F.lit(0).cast("long")
     found = copies.where(F.col("n_words") >= MIN_WORDS).select("doc_id", zero, "n_words", "source_id", zero, "n_words", "n_words").toDF(*NAMES)
-    done, firsts = None, 1
+    keys = kept(links.where("source_id is null").select("seed", "at", "doc_id").repartition("doc_id").mapInArrow(keyed, KEY))
+    groups, before, firsts = keys.withColumn("apart", F.lit(True)), 0, 1
+    links, done = links.where("source_id is not null"), None
     while True:
-        pairs = links.groupBy("doc_id", "source_id").agg(F.sum("n").alias("n")).where(F.col("n") >= SHARED_SEEDS).select("doc_id", "source_id")
+        named = kept(groups.repartition("seed").mapInArrow(lambda b, low=before, high=firsts: relinked(b, low, high), LINK))
+        both = F.greatest("doc_id", "source_id").alias("doc_id"), F.least("doc_id", "source_id").alias("source_id")
+        pairs = links.unionByName(named).groupBy(*both).agg(F.sum("n").alias("n")).where(F.col("n") >= SHARED_SEEDS).select("doc_id", "source_id")
         pairs = kept(pairs if done is None else pairs.join(done, ["doc_id", "source_id"], "left_anti"))
         found = found.union(passages := kept(compared(pairs, single)))
-        crowds = links.where("ahead > 0")
+        crowds = named.where("seed <> 0")
         if crowds.isEmpty():
             return found
         done = pairs if done is None else done.union(pairs)
-        new = passages.select("doc_id", "source_id").distinct().withColumn("joined", F.lit(1))
-        joined = new if firsts == 1 else joined.union(new)
-        apart = crowds.join(joined, ["doc_id", "source_id"], "left").groupBy("seed", "ahead", "doc_id").agg(F.max("joined").alias("joined")).where("joined is null").select("seed", "ahead", "doc_id")
-        firsts *= 8
-        links = kept(apart.repartition("seed").mapInArrow(lambda b, n=firsts: relinked(b, n), LINK))
+        new = passages.select("doc_id", "source_id", "first_word", "last_word").union(passages.select("source_id", "doc_id", "source_first", "source_last"))
+        places = new if not before else places.union(new)
+        joined = crowds.join(places, ["doc_id", "source_id"]).where("at between first_word and last_word").select("seed", "doc_id").distinct()
+        left = kept(crowds.select("seed", "doc_id").distinct().join(joined, ["seed", "doc_id"], "left_anti").withColumn("is_left", F.lit(True)))
+        groups = keys.join(left.select("seed").distinct(), "seed", "left_semi").join(left, ["seed", "doc_id"], "left").select("seed", "at", "doc_id", F.col("is_left").isNotNull().alias("apart"))
+        links, before, firsts = links.limit(0), firsts, firsts * 8
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
