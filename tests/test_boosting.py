@@ -1,9 +1,13 @@
 """Boosted trees against a brute-force fit, and their handling of odd rows."""
 
+import threading
+
 import numpy as np
 import pytest
 
 from tripflow.operators.boosting import BoostedTrees, fit_boosted
+from tripflow.operators.forecast import LinearModel, fitted_together
+from tripflow.plans.workspace import Workspace
 
 
 def brute_force(x, y, rounds, rate, depth, l2, min_leaf):
@@ -74,3 +78,16 @@ def test_missing_values_empty_tables_and_constant_features(spark):
     assert [r.prediction for r in model.transform(rows).collect()] == [0.0, 0.0, 10.0, 10.0, 0.0]
     nothing = fit_boosted(spark.createDataFrame([], schema), ["a", "flat"], "y")
     assert [r.prediction for r in nothing.transform(rows).collect()] == [0.0] * 5
+
+
+def test_models_are_fitted_side_by_side(spark):
+    """Each fit waits until the other one runs too."""
+    both = threading.Barrier(2, timeout=20)
+
+    def fit(intercept):
+        both.wait()
+        return LinearModel([], intercept, [])
+
+    models = fitted_together(Workspace(spark, "side-by-side"), {"a": lambda: fit(1.0), "b": lambda: fit(2.0)})
+    assert {name: m.intercept for name, m in models.items()} == {"a": 1.0, "b": 2.0}
+

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -308,3 +310,12 @@ def fitted(ws, name: str, fit):
     save_model(ws.spark, model, path)
     ws.mark(name)
     return model
+
+
+def fitted_together(ws, fits: dict[str, Callable]) -> dict:
+    """The models of ``fits`` by name, fitted side by side.
+
+    Boosting is a long row of small jobs that leave most cores idle; the other fits use them meanwhile.
+    """
+    with ThreadPoolExecutor(max(1, len(fits))) as pool:
+        return dict(zip(fits, pool.map(lambda name: fitted(ws, f"models/{name}", fits[name]), fits)))

@@ -40,9 +40,11 @@ class SpatialForecast:
         ws, train, features = self.job.ws, self.train, M.numeric_features(self.job.dataset, exclude=("datetime", *X.TARGETS))
         if not ws.done("forecasts"):
             test = self.rows.filter(F.col("split") == "test")
-            linear = M.fitted(ws, "models/linear", lambda: M.fit_least_squares(train, features, LABEL))
-            trees = {"random_forest": M.fitted(ws, "models/random_forest", lambda: M.fit_forest(train, features, LABEL, **self.forest)),
-                     "boosted_trees": M.fitted(ws, "models/boosted_trees", lambda: fit_boosted(train, features, LABEL, **self.boosted))}
+            train.count()  # caches the rows before the fits share them
+            trees = M.fitted_together(ws, {"linear": lambda: M.fit_least_squares(train, features, LABEL),
+                                           "random_forest": lambda: M.fit_forest(train, features, LABEL, **self.forest),
+                                           "boosted_trees": lambda: fit_boosted(train, features, LABEL, **self.boosted)})
+            linear = trees.pop("linear")
             out = test.withColumns({"model": F.lit("linear"), "prediction": linear.predict(test)})
             for name, model in trees.items():
                 out = out.unionByName(model.transform(test).withColumn("model", F.lit(name)), allowMissingColumns=True)
